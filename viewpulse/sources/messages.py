@@ -16,6 +16,16 @@ from viewpulse.functions.messages import decode_snapshot, message_status
 from viewpulse.schemas import ARCHIVE_STREAM_COLUMNS, MESSAGE_SCHEMA, SNAPSHOT_COLUMNS
 
 
+def as_glob(path: str) -> str:
+    """The same path written as a glob that matches only itself.
+
+    Spark's file stream source requires a folder unless the path is a glob; a one-character
+    class on the last letter lets a stream read a table stored as a single file, too.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_messages(spark: SparkSession, path: str | None = None, format: str = "kafka",
                   streaming: bool = True, **options) -> DataFrame:
     """Subscribe to (or, with ``streaming=False``, scan) the snapshot topic.
