@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.brute import ALL_FIELDS, crawl_time, parse_line
 from tests.support import assert_same_rows, tables_dir
 from viewpulse.plans import ingest
-from viewpulse.sources.crawl_files import good_snapshots, parse_crawl_lines, rejected_lines
+from viewpulse.sources.crawl_files import good_snapshots, materialized_parse, rejected_lines
 
 COLUMNS = [n for n, _ in ALL_FIELDS]
 
@@ -63,7 +63,7 @@ def test_edge_lines(spark):
         ("all-2025-01-01-10-00-00.txt", "\r"),
     ]
     df = spark.createDataFrame(rows, "file_name string, line string")
-    parsed = parse_crawl_lines(df)
+    parsed = materialized_parse(df)
     want_good, want_bad = expected(rows)
     assert_same_rows(good_snapshots(parsed), want_good)
     assert_same_rows(rejected_lines(parsed), want_bad)

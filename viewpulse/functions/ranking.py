@@ -15,10 +15,10 @@ rankings here are numbered the way ``zipWithIndex`` numbers an RDD:
 No task ever holds more than one range partition, whatever the skew.
 
 Spark seeds the sampling of range bounds with the RDD id, so two exchanges over the same rows
-can draw different bounds. The numbered rows are therefore materialized once, right after the
-single range shuffle, with a reliable ``checkpoint()`` in the shared checkpoint folder: the
-offsets and the final join then read the same stored partition ids and positions, and a lost
-executor cannot make them disagree.
+can draw different bounds. The numbered rows are therefore persisted right after the single
+range shuffle and both branches read that one evaluation. Should an executor and its blocks be
+lost, Spark recomputes them from the same shuffle dependency, whose bounds are fixed, so every
+row lands in the same partition again and the per-partition counts still hold.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
-from viewpulse.session import shared_dir, shuffle_partitions
+from viewpulse.session import shuffle_partitions
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "rank",
@@ -43,12 +44,11 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
     n = partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
     # An explicit partition count keeps adaptive execution from coalescing these partitions.
-    shared_dir(df.sparkSession)
     tagged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_rk_part", F.spark_partition_id())
               .withColumn("_rk_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     slices = tagged.groupBy("_rk_part", *by).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from viewpulse.functions.columns import crawl_time_from_name, null_if_sentinel
 from viewpulse.schemas import LINE_FIELDS, SNAPSHOT_COLUMNS
+from viewpulse.session import shared_dir
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -50,30 +51,43 @@ def parse_crawl_lines(lines: DataFrame) -> DataFrame:
     'no_time' (the file name carries no real crawl time), 'field_count' (not exactly 15
     fields), 'bad_value' (a typed field does not parse) or 'missing_key' (no stream_id).
     An empty field or exactly '-1' is null, in text fields too.
+
+    The line is split once into an array of values; typed columns and checks then read that
+    array, so no expression repeats the split.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
-    fields = F.split(text, "\t", -1)
-    raw = [null_if_sentinel(F.get(fields, i)) for i in range(len(LINE_FIELDS))]
-    typed = [_typed(v, dt).alias(name) for v, (name, dt) in zip(raw, LINE_FIELDS)]
+    text = lines.select("file_name", F.regexp_replace(F.col("line"), r"\r$", "").alias("line"))
+    split = text.select(
+        "file_name", "line",
+        crawl_time_from_name(F.col("file_name")).alias("crawl_time"),
+        F.transform(F.split(F.col("line"), "\t", -1), null_if_sentinel).alias("_values"))
+    typed = split.select(
+        "file_name", "line", "crawl_time", "_values",
+        *[_typed(F.get(F.col("_values"), i), dt).alias(name) for i, (name, dt) in enumerate(LINE_FIELDS)])
     parses = reduce(lambda a, b: a & b, [
-        v.isNull() | _typed(v, dt).isNotNull() for v, (_, dt) in zip(raw, LINE_FIELDS)
-        if not isinstance(dt, T.StringType)])
-    crawl_time = crawl_time_from_name(F.col("file_name"))
-    reason = (F.when(crawl_time.isNull(), F.lit("no_time"))
-              .when(F.size(fields) != len(LINE_FIELDS), F.lit("field_count"))
+        F.get(F.col("_values"), i).isNull() | F.col(name).isNotNull()
+        for i, (name, dt) in enumerate(LINE_FIELDS) if not isinstance(dt, T.StringType)])
+    reason = (F.when(F.col("crawl_time").isNull(), F.lit("no_time"))
+              .when(F.size(F.col("_values")) != len(LINE_FIELDS), F.lit("field_count"))
               .when(~parses, F.lit("bad_value"))
-              .when(raw[0].isNull(), F.lit("missing_key")))
-    return lines.select(
-        "file_name",
-        text.alias("line"),
-        text.rlike(r"^[ \t]*$").alias("blank"),
-        reason.alias("reason"),
-        *typed,
-        crawl_time.alias("crawl_time"))
+              .when(F.col("stream_id").isNull(), F.lit("missing_key")))
+    return typed.select("file_name", "line", F.col("line").rlike(r"^[ \t]*$").alias("blank"),
+                        reason.alias("reason"), *SNAPSHOT_COLUMNS)
+
+
+def materialized_parse(lines: DataFrame) -> DataFrame:
+    """``parse_crawl_lines`` stored once (reliable checkpoint) for routing to two outputs.
+
+    Filtering parsed rows directly would let the optimizer push the filter below the parse and
+    inline the whole parse into the filter; reading stored columns keeps each line parsed once
+    for both the good rows and the quarantine.
+    """
+    shared_dir(lines.sparkSession)
+    return parse_crawl_lines(lines).checkpoint(eager=True)
 
 
 def good_snapshots(parsed: DataFrame) -> DataFrame:
-    """Typed snapshot rows of the good lines; repeated lines and copied files repeat rows."""
+    """Typed snapshot rows of the good lines; repeated lines and copied files repeat rows.
+    ``parsed`` should come from ``materialized_parse``."""
     return parsed.where(~F.col("blank") & F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
