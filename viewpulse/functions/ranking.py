@@ -4,7 +4,7 @@ A plain ``row_number()`` window sends each group (or, without groups, the whole
 task. A crawl, or a crawl delivered many times over, can be a large share of the data, so
 rankings here are numbered the way ``zipWithIndex`` numbers an RDD:
 
-1. range-partition the rows on (group keys, order keys) into a fixed number of partitions and
+1. range-partition the rows on (group keys, order keys) and
    sort each partition, so a large group is spread over several consecutive partitions;
 2. number rows inside each partition (``monotonically_increasing_id`` is consecutive within a
    partition, in sorted order);
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from viewpulse.session import shuffle_partitions
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "rank",
@@ -38,13 +37,15 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
     """Add ``name``: the 1-based position of each row within its ``by`` group in ``order``.
 
     ``order`` should be a total order on the output columns; rows that tie on every key get
-    adjacent positions in either order.
+    adjacent positions in either order. ``partitions`` fixes the number of range partitions
+    (by default adaptive execution chooses it).
     """
     by = list(by)
-    n = partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
-    # An explicit partition count keeps adaptive execution from coalescing these partitions.
-    tagged = (df.repartitionByRange(n, *keys)
+    # Without an explicit count, adaptive execution sizes the range partitions to the data; the
+    # partition ids are taken inside the persisted plan, so both branches see the same ones.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    tagged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_rk_part", F.spark_partition_id())
               .withColumn("_rk_pos", F.monotonically_increasing_id())
@@ -60,7 +61,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
         "_rk_first",
         F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)).alias("_rk_before"))
     if not by:
-        # Without groups the offsets table has at most one row per partition.
+        # Without groups the offsets table has at most one row per range partition.
         slices = F.broadcast(slices)
 
     cond = reduce(lambda a, b: a & b,

@@ -11,5 +11,7 @@ def load_members(members_df: DataFrame, path: str) -> None:
     """Replace the members table with ``members_df``; a second load leaves the same content,
     never a copy appended to the first."""
     cols = [f.name for f in MEMBER_SCHEMA.fields]
-    (members_df.select(*cols).repartition("platform")
+    # Range partitioning spreads the large 'all' list over several writers, each writing to
+    # one or two platform folders.
+    (members_df.select(*cols).repartitionByRange("platform", "broadcaster_id")
      .write.mode("overwrite").partitionBy("platform").parquet(path))
