@@ -32,6 +32,17 @@ from pyspark import StorageLevel
 
 
 
+# Numbered rows persisted by rank_rows, until release_ranked_rows() frees them.
+_persisted: list[DataFrame] = []
+
+
+def release_ranked_rows() -> None:
+    """Unpersist the rows numbered so far. Call once their rankings have been written, as a
+    long-running job (a live stream) does after each micro-batch."""
+    while _persisted:
+        _persisted.pop().unpersist()
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "rank",
               partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group in ``order``.
@@ -50,6 +61,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
               .withColumn("_rk_part", F.spark_partition_id())
               .withColumn("_rk_pos", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
+    _persisted.append(tagged)
 
     slices = tagged.groupBy("_rk_part", *by).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
