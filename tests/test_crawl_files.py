@@ -73,3 +73,21 @@ def test_edge_lines(spark):
     assert first.crawl_time == dt.datetime(2025, 1, 1, 10, 0)
     reasons = {r.reason for r in rejected_lines(parsed).collect()}
     assert reasons == {"no_time", "field_count", "bad_value", "missing_key"}
+
+
+def test_read_snapshots_from_files_batch_and_stream(spark, scratch):
+    # Made-up crawl files for the test: one Windows-style file, one bad line.
+    from viewpulse.sources.crawl_files import read_snapshots
+    import os
+    folder = scratch.removeprefix("file:") + "/crawl"
+    os.makedirs(folder)
+    good = "1001\t5\t2025-01-01T10:00:00Z\tChess\t7\tana\t-1\t3\tTrue\ten\t12\ten\t2020-01-01T00:00:00Z\t2500000\t1920x1080"
+    with open(f"{folder}/all-2025-01-01-10-00-00.txt", "w", newline="") as f:
+        f.write(good + "\r\nbad line\r\n")
+    batch = read_snapshots(spark, folder).collect()
+    assert [(r.stream_id, r.current_view, r.delay_settings, r.source_resolution) for r in batch] == [
+        ("1001", 5, None, "1920x1080")]
+    q = (read_snapshots(spark, folder, streaming=True).writeStream.format("memory").queryName("crawl_stream")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert [tuple(r) for r in spark.sql("SELECT * FROM crawl_stream").collect()] == [tuple(r) for r in batch]

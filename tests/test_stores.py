@@ -49,3 +49,15 @@ def test_json_lines_round_trip(spark, scratch):
     flat = all_histories(archive(spark, tables_dir("odd")))
     append_ranking_json(flat, f"{scratch}/log")
     assert_same_rows(read_ranking_json(spark, f"{scratch}/log"), flat.toPandas())
+
+
+def test_top_k_documents_and_preview(spark, scratch, capsys):
+    from viewpulse.sinks.rankings import preview
+    flat = all_histories(archive(spark, tables_dir("odd")), rankings=["current_view"])
+    store = f"{scratch}/top3"
+    write_ranking_documents(pack_rankings(flat, k=3), store)
+    back = read_rankings(spark, store)
+    assert back.agg(F.max("rank")).first()[0] == 3
+    assert_same_rows(back, flat.where(F.col("rank") <= 3).toPandas())
+    assert preview(back, n=2) is None
+    assert "current_view" in capsys.readouterr().out

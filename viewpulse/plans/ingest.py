@@ -11,6 +11,7 @@ from viewpulse.sources.crawl_files import (
     crawl_times_of_files,
     good_snapshots,
     materialized_parse,
+    parse_crawl_lines,
     rejected_lines,
 )
 from viewpulse.sources.tables import read_table
@@ -43,7 +44,7 @@ def crawl_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank crawl line that cannot become a snapshot row, with its reason."""
-    return rejected_lines(materialized_parse(crawl_lines(spark, tables_dir)))
+    return rejected_lines(parse_crawl_lines(crawl_lines(spark, tables_dir)))
 
 
 def crawl_time_from_file_name(spark: SparkSession, tables_dir: str) -> DataFrame:

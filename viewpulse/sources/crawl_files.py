@@ -26,10 +26,18 @@ LINE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 REJECT_REASONS = ["no_time", "field_count", "bad_value", "missing_key"]
 
 
-def read_crawl_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of the crawl files under ``path`` as (file_name, line)."""
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"),
-                                        F.col("value").alias("line"))
+def read_crawl_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Raw lines of the crawl files under ``path`` as (file_name, line); with ``streaming``,
+    files are picked up as they land in the folder."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path).select(F.col("_metadata.file_name").alias("file_name"),
+                                    F.col("value").alias("line"))
+
+
+def read_snapshots(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Typed snapshot rows of the crawl files under ``path`` (bad lines left out; see
+    ``rejected_lines`` for them)."""
+    return good_snapshots(parse_crawl_lines(read_crawl_lines(spark, path, streaming)))
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -53,7 +61,10 @@ def parse_crawl_lines(lines: DataFrame) -> DataFrame:
     An empty field or exactly '-1' is null, in text fields too.
 
     The line is split once into an array of values; typed columns and checks then read that
-    array, so no expression repeats the split.
+    array, so no expression repeats the split. The parsed row then passes through a one-row
+    ``inline``: a filter on the result (good rows, rejects) is evaluated on the parsed columns
+    instead of being pushed below the parse, where the optimizer would inline the whole parse
+    into the filter expression.
     """
     text = lines.select("file_name", F.regexp_replace(F.col("line"), r"\r$", "").alias("line"))
     split = text.select(
@@ -70,24 +81,20 @@ def parse_crawl_lines(lines: DataFrame) -> DataFrame:
               .when(F.size(F.col("_values")) != len(LINE_FIELDS), F.lit("field_count"))
               .when(~parses, F.lit("bad_value"))
               .when(F.col("stream_id").isNull(), F.lit("missing_key")))
-    return typed.select("file_name", "line", F.col("line").rlike(r"^[ \t]*$").alias("blank"),
-                        reason.alias("reason"), *SNAPSHOT_COLUMNS)
+    parsed = typed.select("file_name", "line", F.col("line").rlike(r"^[ \t]*$").alias("blank"),
+                          reason.alias("reason"), *SNAPSHOT_COLUMNS)
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def materialized_parse(lines: DataFrame) -> DataFrame:
-    """``parse_crawl_lines`` stored once (reliable checkpoint) for routing to two outputs.
-
-    Filtering parsed rows directly would let the optimizer push the filter below the parse and
-    inline the whole parse into the filter; reading stored columns keeps each line parsed once
-    for both the good rows and the quarantine.
-    """
+    """``parse_crawl_lines`` stored once (reliable checkpoint), so that the good rows, the
+    quarantine and any further use all read one parse of each line."""
     shared_dir(lines.sparkSession)
     return parse_crawl_lines(lines).checkpoint(eager=True)
 
 
 def good_snapshots(parsed: DataFrame) -> DataFrame:
-    """Typed snapshot rows of the good lines; repeated lines and copied files repeat rows.
-    ``parsed`` should come from ``materialized_parse``."""
+    """Typed snapshot rows of the good lines; repeated lines and copied files repeat rows."""
     return parsed.where(~F.col("blank") & F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
@@ -100,3 +107,8 @@ def crawl_times_of_files(lines: DataFrame) -> DataFrame:
     """One row per distinct file name with the crawl time its name encodes (or null)."""
     names = lines.select("file_name").distinct()
     return names.select("file_name", crawl_time_from_name(F.col("file_name")).alias("crawl_time"))
+
+
+def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good snapshot rows, quarantined lines) of parsed crawl lines."""
+    return good_snapshots(parsed), rejected_lines(parsed)
