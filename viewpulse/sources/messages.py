@@ -40,13 +40,18 @@ def read_messages(spark: SparkSession, path: str | None = None, format: str = "k
     return reader.schema(MESSAGE_SCHEMA).format(format).options(**options).load(path)
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
-    """Adds ``text`` (value as UTF-8), ``snapshot`` (the decoded struct) and ``reason`` (null
-    when the message can be archived)."""
-    text = F.col("value").cast("string")
-    return (raw.withColumn("text", text)
-            .withColumn("snapshot", decode_snapshot(F.col("text")))
-            .withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
+def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """``keep`` columns of the topic plus ``text`` (value as UTF-8), ``snapshot`` (the decoded
+    struct) and ``reason`` (null when the message can be archived).
+
+    The decoded row passes through a one-row ``inline`` so that filters on ``reason`` read the
+    decoded columns; pushed below the decoding, each filter would parse the JSON again. Only
+    ``keep`` and ``value`` are read from the source.
+    """
+    text = raw.select(*keep, F.col("value").cast("string").alias("text"))
+    decoded = (text.withColumn("snapshot", decode_snapshot(F.col("text")))
+               .withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
