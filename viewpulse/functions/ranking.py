@@ -44,14 +44,21 @@ def release_ranked_rows() -> None:
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "rank",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, cache_input: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group in ``order``.
 
     ``order`` should be a total order on the output columns; rows that tie on every key get
     adjacent positions in either order. ``partitions`` fixes the number of range partitions
     (by default adaptive execution chooses it).
+
+    Range partitioning reads its input twice, once to sample bounds and once to shuffle. When
+    the input is expensive to recompute after its last shuffle (a window pipeline, say), pass
+    ``cache_input=True``: the input is cached, the numbered rows are materialized at once, and
+    the input cache is released. A plain scan is cheaper to read twice than to cache.
     """
     by = list(by)
+    if cache_input:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
     # Without an explicit count, adaptive execution sizes the range partitions to the data; the
     # partition ids are taken inside the persisted plan, so both branches see the same ones.
@@ -62,6 +69,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
               .withColumn("_rk_pos", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
     _persisted.append(tagged)
+    if cache_input:
+        tagged.count()
+        df.unpersist()
 
     slices = tagged.groupBy("_rk_part", *by).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
