@@ -60,5 +60,9 @@ def test_plans(spark):
     peak = archive_reports.broadcaster_game_peak(spark, where)
     assert "ReadSchema: struct<current_view:bigint,game_name:string,broadcaster_id:bigint,broadcaster_name:string>" \
         in _plan(peak)
-    for df in (latest, top, monthly, peak, archive_reports.mean_view_history(spark, where)):
+    boards = archive_reports.archive_leaderboards(spark, where)
+    assert "WindowGroupLimit" in _plan(boards)
+    ranked = archive_reports.current_view_ranking(spark, where)
+    assert "BroadcastHashJoin" in _plan(ranked)
+    for df in (latest, top, monthly, peak, boards, ranked, archive_reports.mean_view_history(spark, where)):
         assert "Python" not in _plan(df)
