@@ -26,11 +26,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
-
-
 
 # Numbered rows persisted by rank_rows, until release_ranked_rows() frees them.
 _persisted: list[DataFrame] = []
@@ -75,8 +73,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
 
     slices = tagged.groupBy("_rk_part", *by).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
-    earlier = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_rk_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
         F.col("_rk_part").alias("_rk_spart"),
         *[F.col(c).alias(f"_rk_k{i}") for i, c in enumerate(by)],
