@@ -66,3 +66,21 @@ def test_plans(spark):
     assert "BroadcastHashJoin" in _plan(ranked)
     for df in (latest, top, monthly, peak, boards, ranked, archive_reports.mean_view_history(spark, where)):
         assert "Python" not in _plan(df)
+
+
+def test_day_partitioned_archive_prunes_and_agrees(spark, scratch):
+    from pyspark.sql import functions as F
+    from viewpulse.operators import rankings, snapshots
+    where = tables_dir("odd")
+    flat = read_table(spark, where, "archive")
+    flat.withColumn("crawl_date", F.to_date("crawl_time")).write.partitionBy("crawl_date").parquet(f"{scratch}/a")
+    by_day = spark.read.parquet(f"{scratch}/a")
+    plan = _plan(snapshots.latest_snapshot(by_day))
+    pruned = [part for part in plan.split("PartitionFilters: ")[1:] if part.startswith("[isnotnull(crawl_date")]
+    assert pruned and "= Subquery" in pruned[0].split("]")[0]
+    for op in (snapshots.latest_crawl, snapshots.latest_snapshot, snapshots.trailing):
+        a = sorted(map(tuple, op(flat).select(*op(flat).columns).collect()), key=str)
+        b = sorted(map(tuple, op(by_day).select(*op(flat).columns).collect()), key=str)
+        assert a == b
+    assert sorted(map(tuple, rankings.mean_view_ranking(by_day).collect()), key=str) == \
+        sorted(map(tuple, rankings.mean_view_ranking(flat).collect()), key=str)

@@ -2,8 +2,11 @@
 sample, and the three narrow feeds the live rankings read.
 
 The newest crawl is found with an uncorrelated scalar subquery, so Spark evaluates it once and
-pushes ``crawl_time = <newest>`` into the Parquet scan (row groups of other crawls are skipped,
-and on a table partitioned by crawl day, whole partitions are).
+pushes ``crawl_time = <newest>`` into the Parquet scan (row groups of other crawls are skipped).
+On an archive partitioned by ``crawl_date`` (the UTC day of crawl_time, as the archive stream
+writes it), the newest day is taken from the partition column first and only that day is read
+to find the newest crawl; the filters then also name ``crawl_date``, so other days' folders are
+pruned.
 """
 
 from __future__ import annotations
@@ -21,9 +24,16 @@ def _up_to(df: DataFrame, as_of: datetime | None) -> DataFrame:
     return df if as_of is None else df.where(F.col("crawl_time") <= F.lit(as_of))
 
 
+def _by_day(df: DataFrame) -> bool:
+    return "crawl_date" in df.columns
+
+
 def latest_crawl(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row: the greatest crawl_time (null for empty input). ``as_of`` ignores later crawls."""
-    return _up_to(df, as_of).agg(F.max("crawl_time").alias("crawl_time"))
+    src = _up_to(df, as_of)
+    if _by_day(src):
+        src = src.where(F.col("crawl_date") == src.agg(F.max("crawl_date")).scalar())
+    return src.agg(F.max("crawl_time").alias("crawl_time"))
 
 
 def newest_crawl_time(df: DataFrame, as_of: datetime | None = None) -> Column:
@@ -35,7 +45,10 @@ def latest_snapshot(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Rows of the newest crawl overall. Streams missing from that crawl have no row: this is
     the newest crawl, not the newest row per stream."""
     src = _up_to(df, as_of)
-    return src.where(F.col("crawl_time") == newest_crawl_time(src))
+    newest = newest_crawl_time(src)
+    if _by_day(src):
+        src = src.where(F.col("crawl_date") == F.to_date(newest))
+    return src.where(F.col("crawl_time") == newest)
 
 
 def trailing(df: DataFrame, hours: int = 24, as_of: datetime | None = None) -> DataFrame:
@@ -43,7 +56,10 @@ def trailing(df: DataFrame, hours: int = 24, as_of: datetime | None = None) -> D
     newest crawl in the data rather than the wall clock."""
     src = _up_to(df, as_of)
     newest = newest_crawl_time(src)
-    return src.where(F.col("crawl_time").between(newest - F.expr(f"INTERVAL {int(hours)} HOURS"), newest))
+    start = newest - F.expr(f"INTERVAL {int(hours)} HOURS")
+    if _by_day(src):
+        src = src.where(F.col("crawl_date").between(F.to_date(start), F.to_date(newest)))
+    return src.where(F.col("crawl_time").between(start, newest))
 
 
 def first_crawls(df: DataFrame, n: int | None = 7) -> DataFrame:
