@@ -16,6 +16,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """The snapshot archive: the store's doc_id and the 16 snapshot fields. Only the columns a
-    query uses are read from a columnar format."""
-    return spark.read.format(format).load(path).select(*ARCHIVE_COLUMNS)
+    """The snapshot archive: the store's doc_id and the 16 snapshot fields, plus crawl_date
+    when the archive is partitioned by it (the newest-crawl filters then prune by day). Only
+    the columns a query uses are read from a columnar format."""
+    df = spark.read.format(format).load(path)
+    return df.select(*ARCHIVE_COLUMNS, *(["crawl_date"] if "crawl_date" in df.columns else []))
