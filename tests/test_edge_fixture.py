@@ -102,3 +102,23 @@ def test_empty_inputs(spark, snaps):
     assert R.mean_view_ranking(empty).count() == 0
     no_lines = spark.createDataFrame([], "file_name string, line string")
     assert tuple(M.platform_counts(M.members(no_lines)).first()) == (0, 0, 0, 0)
+
+
+def test_read_members_from_files(spark, scratch):
+    # Made-up id-list files for the test.
+    import os
+    from viewpulse.sources.id_lists import read_members
+    folder = scratch.removeprefix("file:") + "/lists"
+    os.makedirs(folder)
+    with open(f"{folder}/all_broadcaster_dict.txt", "w", newline="") as f:
+        f.write("1\r\n 2 \n\n2\nid?\n3")
+    with open(f"{folder}/ps4_broadcaster_dict.txt", "w") as f:
+        f.write("2\n")
+    got = sorted(tuple(r) for r in read_members(spark, folder).collect())
+    assert got == [("all", 1), ("all", 2), ("all", 2), ("all", 3), ("ps4", 2)]
+
+
+def test_ranking_history_by_name(snaps):
+    from viewpulse.operators.histories import ranking_history
+    got = ranking_history(snaps, "trending_games").where(F.col("crawl_time") == T1).orderBy("rank").collect()
+    assert [(r.game_name, r.n_streams) for r in got] == [("Chess", 2), ("Go", 2), (None, 1)]
