@@ -52,3 +52,10 @@ def test_encode_then_decode_gives_the_row(spark, folder):
     assert sorted(spark_rows(back)) == sorted(spark_rows(original))
     # Null fields are omitted, not written as null.
     assert encoded.where(F.col("value").contains(":null")).count() == 0
+
+
+def test_rejects_from_keys_only_decoding_match_full(spark):
+    raw = _raw(spark, "odd")
+    full = sorted(map(tuple, rejected_messages(decode_messages(raw)).collect()), key=str)
+    keys = sorted(map(tuple, rejected_messages(decode_messages(raw, keys_only=True)).collect()), key=str)
+    assert full == keys and len(full) > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
@@ -17,7 +18,12 @@ def encode_snapshot(columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": JSON_TIME_FORMAT})
 
 
-def decode_snapshot(text: str | Column) -> Column:
+# The two fields that decide whether a message can be archived.
+KEY_SCHEMA = T.StructType([T.StructField("stream_id", T.StringType()),
+                           T.StructField("crawl_time", T.TimestampType())])
+
+
+def decode_snapshot(text: str | Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
     """Struct of the 16 snapshot fields parsed from a JSON message.
 
     Field names match exactly; unknown fields are ignored; a JSON number in a text field keeps
@@ -25,7 +31,7 @@ def decode_snapshot(text: str | Column) -> Column:
     field's type leaves that field null and keeps the others.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, SNAPSHOT_SCHEMA)
+    return F.from_json(text, schema)
 
 
 def message_status(text: str | Column, decoded: str | Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.functions.messages import decode_snapshot, message_status
-from viewpulse.schemas import ARCHIVE_STREAM_COLUMNS, MESSAGE_SCHEMA, SNAPSHOT_COLUMNS
+from viewpulse.functions.messages import KEY_SCHEMA, decode_snapshot, message_status
+from viewpulse.schemas import ARCHIVE_STREAM_COLUMNS, MESSAGE_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 
 def as_glob(path: str) -> str:
@@ -40,16 +40,19 @@ def read_messages(spark: SparkSession, path: str | None = None, format: str = "k
     return reader.schema(MESSAGE_SCHEMA).format(format).options(**options).load(path)
 
 
-def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+                    keys_only: bool = False) -> DataFrame:
     """``keep`` columns of the topic plus ``text`` (value as UTF-8), ``snapshot`` (the decoded
     struct) and ``reason`` (null when the message can be archived).
 
     The decoded row passes through a one-row ``inline`` so that filters on ``reason`` read the
     decoded columns; pushed below the decoding, each filter would parse the JSON again. Only
-    ``keep`` and ``value`` are read from the source.
+    ``keep`` and ``value`` are read from the source. ``keys_only`` decodes just stream_id and
+    crawl_time, which is all that deciding rejects needs.
     """
     text = raw.select(*keep, F.col("value").cast("string").alias("text"))
-    decoded = (text.withColumn("snapshot", decode_snapshot(F.col("text")))
+    schema = KEY_SCHEMA if keys_only else SNAPSHOT_SCHEMA
+    decoded = (text.withColumn("snapshot", decode_snapshot(F.col("text"), schema))
                .withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
