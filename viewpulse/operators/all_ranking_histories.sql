@@ -1,4 +1,6 @@
 -- The four ranking histories tagged by ranking, in one flat layout (absent columns null).
+-- Times are returned as UTC without a zone, as Spark returns them.
+SELECT * REPLACE (timezone('UTC', crawl_time) AS crawl_time) FROM (
 WITH anchors AS (SELECT DISTINCT crawl_time AS anchor FROM archive),
 pairs AS (
   SELECT a.anchor AS crawl_time, s.stream_id, s.game_name,
@@ -41,3 +43,4 @@ SELECT 'view_percentage', crawl_time,
        stream_id, game_name, current_view, NULL, NULL, NULL, NULL, broadcaster_id, broadcaster_name,
        follower_number, view_percentage
 FROM ratios
+) AS result

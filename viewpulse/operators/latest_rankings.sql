@@ -1,4 +1,6 @@
 -- The four rankings at the newest crawl, tagged by ranking, in one flat layout.
+-- Times are returned as UTC without a zone, as Spark returns them.
+SELECT * REPLACE (timezone('UTC', crawl_time) AS crawl_time) FROM (
 WITH newest AS (SELECT max(crawl_time) AS t FROM archive),
 latest AS (SELECT * FROM archive WHERE crawl_time = (SELECT t FROM newest)),
 pairs AS (
@@ -41,3 +43,4 @@ SELECT 'view_percentage', (SELECT t FROM newest),
        stream_id, game_name, current_view, NULL, NULL, NULL, NULL, broadcaster_id, broadcaster_name,
        follower_number, view_percentage
 FROM ratios
+) AS result

@@ -1,2 +1,5 @@
 -- Rows of the newest crawl.
+-- Times are returned as UTC without a zone, as Spark returns them.
+SELECT * REPLACE (timezone('UTC', stream_created_time) AS stream_created_time, timezone('UTC', broadcaster_created_time) AS broadcaster_created_time, timezone('UTC', crawl_time) AS crawl_time) FROM (
 SELECT * FROM archive WHERE crawl_time = (SELECT max(crawl_time) FROM archive)
+) AS result

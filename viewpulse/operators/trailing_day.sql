@@ -1,4 +1,7 @@
 -- Rows of the 24 hours ending at the newest crawl, both ends included.
+-- Times are returned as UTC without a zone, as Spark returns them.
+SELECT * REPLACE (timezone('UTC', stream_created_time) AS stream_created_time, timezone('UTC', broadcaster_created_time) AS broadcaster_created_time, timezone('UTC', crawl_time) AS crawl_time) FROM (
 SELECT * FROM archive
 WHERE crawl_time BETWEEN (SELECT max(crawl_time) FROM archive) - INTERVAL 24 HOUR
                      AND (SELECT max(crawl_time) FROM archive)
+) AS result
