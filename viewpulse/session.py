@@ -21,15 +21,17 @@ def shared_dir(spark: SparkSession) -> str:
     machine is the one running the driver. On a cluster an unset setting is an error: work
     folders must live on storage that every executor sees.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="viewpulse-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder; name it when only the
+        # session setting was given.
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
