@@ -1,5 +1,6 @@
 """Column expressions shared by the jobs: parsing, ratios, JSON codecs and ranking."""
 
+from viewpulse.functions.broadcast import broadcast_if_small
 from viewpulse.functions.columns import (
     crawl_month,
     crawl_time_from_name,
@@ -7,9 +8,10 @@ from viewpulse.functions.columns import (
     ratio,
 )
 from viewpulse.functions.messages import decode_snapshot, encode_snapshot, message_status
-from viewpulse.functions.ranking import rank_rows
+from viewpulse.functions.ranking import rank_rows, release_ranked_rows
 
 __all__ = [
+    "broadcast_if_small",
     "crawl_month",
     "crawl_time_from_name",
     "decode_snapshot",
@@ -18,4 +20,5 @@ __all__ = [
     "null_if_sentinel",
     "rank_rows",
     "ratio",
+    "release_ranked_rows",
 ]
