@@ -84,3 +84,24 @@ def test_day_partitioned_archive_prunes_and_agrees(spark, scratch):
         assert a == b
     assert sorted(map(tuple, rankings.mean_view_ranking(by_day).collect()), key=str) == \
         sorted(map(tuple, rankings.mean_view_ranking(flat).collect()), key=str)
+
+
+def test_batch_reports_store_what_the_operators_compute(spark):
+    from viewpulse.operators import members as M
+    from viewpulse.operators import reports as P
+    from viewpulse.plans import platforms
+    where = tables_dir("odd")
+    got = {r.report: r.n_rows for r in platforms.batch_reports(spark, where).collect()}
+    snaps = archive_reports.archive(spark, where)
+    assert got == {"platform_counts": 1,
+                   "broadcaster_game_peak": P.broadcaster_game_peak(snaps).count(),
+                   "archive_leaderboards": P.archive_leaderboards(snaps).count()}
+    assert M.platform_counts(M.members(platforms.id_lines(spark, where))).count() == 1
+
+
+def test_table_counts_of_empty_input(spark):
+    from viewpulse.operators import members as M
+    snaps = archive_reports.archive(spark, tables_dir("odd")).limit(0)
+    lines = spark.createDataFrame([], "file_name string, line string")
+    got = {r.table_name: r.n_rows for r in M.table_counts(snaps, M.members(lines)).collect()}
+    assert got == {"archive": 0, "all": 0, "ps4": 0, "xbox": 0}
