@@ -3,7 +3,6 @@ version; query plans prune, push filters, cut top-k early and run no Python."""
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 
 from tests.brute import decode_value
