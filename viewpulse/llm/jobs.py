@@ -8,8 +8,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.functions.broadcast import broadcast_if_small
+from viewpulse.llm.decontamination import benchmark_leaks
 from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
+from viewpulse.llm.quality_rules import fit_ratio, quality_rules
 from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
 from viewpulse.llm.token_counts import token_count
@@ -73,3 +76,24 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[count_of(plain, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.array_sort(F.transform(F.concat(plain, F.col("found.decoded")), place))).alias("spans"))
+
+
+def with_trust(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with ``trusted``: whether they are labelled as good. The labelled keys are broadcast
+    only when few; otherwise texts are shuffled to them."""
+    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    return documents.select("doc_id", "text").join(broadcast_if_small(good, 20_000_000), "doc_id", "left")
+
+
+def judged_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    return quality_rules(documents, fit_ratio(with_trust(spark, documents, tables_dir), F.col("trusted")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return judged_documents(spark, table(spark, tables_dir, "documents"), tables_dir)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, as it stands or asked again with other values."""
+    return benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
