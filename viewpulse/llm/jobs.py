@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from viewpulse.functions.broadcast import broadcast_if_small
 from viewpulse.llm.decontamination import benchmark_leaks
 from viewpulse.llm.language_id import fit_language_model, predict_language
+from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
 from viewpulse.llm.quality_rules import fit_ratio, quality_rules
 from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
+from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
+from viewpulse.session import shared_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +100,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, as it stands or asked again with other values."""
     return benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents consist of or state in a line of their own."""
+    documents = table(spark, tables_dir, "documents")
+    return find_licenses(documents, known_licenses(documents))
+
+
+def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by its words and its site: the source is the host, and its pages in
+    one language are a path, as in the addresses of crawled pages. Learns from all labelled documents;
+    those of low quality and toxic ones are bad."""
+    shared_dir(spark)
+    documents = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    model = fit_evidence(documents.select("doc_id", "text").join(broadcast_if_small(labels, 20_000_000), "doc_id"))
+    return classify_quality(documents, model, host="source", path="lang")
