@@ -14,6 +14,7 @@ from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
 from viewpulse.llm.quality_rules import fit_ratio, quality_rules
+from viewpulse.llm.repeated_spans import without_repeats
 from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
@@ -117,3 +118,9 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     model = fit_evidence(documents.select("doc_id", "text").join(broadcast_if_small(labels, 20_000_000), "doc_id"))
     return classify_quality(documents, model, host="source", path="lang")
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    left = without_repeats(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
