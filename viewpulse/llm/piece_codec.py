@@ -32,7 +32,7 @@ LETTER_RUNS = re.compile(f"{SPACE}*(?:[{LATIN_LETTERS}]+|[^{LATIN_LETTERS}]+)")
 LATIN = "\u0300"  # characters below are Latin letters, digits, punctuation and controls
 SHORT_RUN = 40  # characters
 # Runs remembered by one Python worker; the memory starts again when it is full.
-REMEMBERED_RUNS = 800_000
+REMEMBERED_RUNS = 500_000
 
 
 class PieceCodec:
