@@ -19,44 +19,43 @@ UNITS = "km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|kg|g|mg|lbs?|pounds?|oz|l|ml|l
 
 
 def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
-    """One row for each window of every text: the keys, ``at`` (its position), ``n`` (windows of the
-    text), ``template`` (hash of the words with placeholders), ``exact`` (hash of the words
-    themselves) and ``words`` (only where the text has placeholders). Case and punctuation do not
-    count. A text of fewer words is one window; null texts and those without words have none."""
+    """One row for each window of every text: the keys, ``n`` (windows of the text), ``at`` (the
+    window's position), ``window`` (hash of its words), ``literal`` and ``slots``. A text with
+    placeholders has each window twice: literal, and as a template with the values of its slots. Case
+    and punctuation do not count. A text of fewer words is one window; one without words has none."""
+    once = lambda df, *columns: df.select(F.inline(F.array(F.struct(*columns))))  # computes each column once per row
     # A capitalised word in the middle of a sentence is a name.
     named = F.regexp_replace(F.col(text), r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1")
     plain = F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))
-    marked = F.regexp_replace(F.regexp_replace(F.regexp_replace("plain", rf"{NAME}\p{{L}}*", NAME), r"(?<![^ ])\p{N}+(?![^ ])", NUMBER), rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
-    once = lambda df, *columns: df.select(F.inline(F.array(F.struct(*columns))))  # computes each column once per row
-    spelled = once(texts, *keys, plain.alias("plain")).where("plain != ''")
-    both = once(spelled, *keys, F.split("plain", " ").alias("words"), marked.alias("marked"), (F.col("plain") != marked).alias("open"))
-    both = once(both, *keys, "words", "open", F.when(F.col("open"), F.split("marked", " ")).otherwise(F.col("words")).alias("template"))
-    first = F.slice("template", 1, F.greatest(F.size("template") - WORDS + 1, F.lit(1)))
-    window = lambda _, i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("template", i + 1, WORDS)).alias("template"),
-        F.when(F.col("open"), F.slice("words", i + 1, WORDS)).alias("words"))
-    return both.select(*keys, F.size(first).alias("n"), F.inline(F.transform(first, window)))
+    marked = F.regexp_replace(F.regexp_replace("plain", rf"{NAME}\p{{L}}*", NAME), r"(?<![^ ])\p{N}+(?![^ ])", NUMBER)
+    marked = F.regexp_replace(marked, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
+    split = once(texts, *keys, plain.alias("plain")).where("plain != ''")
+    split = once(split, *keys, F.split(F.replace("plain", F.lit(NAME), F.lit("")), " ").alias("words"), F.when(F.col("plain") != marked, F.split(marked, " ")).alias("template"))
+    first = F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
+    none = F.lit(None).cast("array<string>")
+    literal = F.transform(first, lambda _, i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, WORDS)).alias("window"), F.lit(True).alias("literal"), none.alias("slots")))
+    values = lambda i: F.filter(F.slice("words", i + 1, WORDS), lambda _, k: F.get("template", i + k).isin(NAME, NUMBER, UNIT))
+    open_windows = F.transform(first, lambda _, i: F.struct(i.alias("at"), F.xxhash64(F.slice("template", i + 1, WORDS)).alias("window"), F.lit(False).alias("literal"), values(i).alias("slots")))
+    # A template window without a slot repeats a literal one.
+    both = F.when(F.col("template").isNull(), literal).otherwise(F.concat(literal, F.filter(open_windows, lambda w: F.size(w.slots) > 0)))
+    return split.select(*keys, F.size(first).alias("n"), F.inline(both))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text", share: float = 0.8) -> DataFrame:
     """Documents that hold ``share`` or more of the windows of a benchmark item.
 
-    Returns one row per document key and item: ``n_windows`` of the item, how many the document has
-    as a template and word for word, and ``slots_agree``. Keys and items may repeat or be null; rows
-    with the same key count as one document. The item table is broadcast only when its size allows;
-    a larger one is joined by shuffling hashes.
+    Returns one row per document key and item: ``n_windows`` of the item, how many of them the
+    document has in any way (``n_template``) and word for word (``n_exact``), and ``slots_agree``.
+    Keys and items may repeat or be null; rows with the same key count as one document. The item
+    table is broadcast only when its size allows; a larger one is joined by shuffling hashes.
     """
     items = template_windows(benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")), "item")
-    items = items.select("item", "template", F.col("at").alias("item_at"), F.col("n").alias("n_windows"), F.col("words").alias("item_words"))
-    found = template_windows(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "key").select("key", "template", "words")
-    matches = found.join(broadcast_if_small(items), "template")
-    # Without placeholders on either side equal templates are equal words.
-    exact = F.coalesce(F.col("words") == F.col("item_words"), F.col("words").isNull() & F.col("item_words").isNull() | ~F.exists(F.coalesce("words", "item_words"), lambda w: w.rlike(rf"^[{NAME}\p{{N}}]")))
-    slots = F.filter(F.arrays_zip("item_words", "words"), lambda p: p.item_words != p.words)
-    pairs = matches.groupBy("key", "item").agg(
-        F.max("n_windows").alias("n_windows"), F.count_distinct("item_at").alias("n_template"), F.count_distinct(F.when(exact, F.col("item_at"))).alias("n_exact"),
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.item_words)))
+    items = items.select("item", "window", F.col("n").alias("n_windows"), "at", F.col("slots").alias("asked"))
+    found = template_windows(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "key").select("key", "window", "literal", "slots")
+    pairs = found.join(broadcast_if_small(items), "window").groupBy("key", "item").agg(
+        F.max("n_windows").alias("n_windows"), F.count_distinct("at").alias("n_template"), F.count_distinct(F.when(F.col("literal"), F.col("at"))).alias("n_exact"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("slots"))
+    agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.asked)))
     enough = lambda n: F.col(n) >= share * F.col("n_windows")
     return (pairs.select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", "n_template", "n_exact", agree.alias("slots_agree"))
             .where(enough("n_exact") | enough("n_template") & F.col("slots_agree")))
