@@ -59,3 +59,20 @@ def test_rejects_from_keys_only_decoding_match_full(spark):
     full = sorted(map(tuple, rejected_messages(decode_messages(raw)).collect()), key=str)
     keys = sorted(map(tuple, rejected_messages(decode_messages(raw, keys_only=True)).collect()), key=str)
     assert full == keys and len(full) > 0
+
+
+def test_only_exact_objects_are_decoded(spark):
+    """Damaged messages, made up for the test."""
+    good = '{"stream_id": "1", "crawl_time": "2025-02-01T10:00:00Z", "current_view": 5}'
+    time = '{"stream_id": "1", "crawl_time": %s}'
+    cases = [(good, None), (f" {good}\n", None), (time % '"2025-02-01T11:00:00.000+01:00"', None),
+             (good + " x", "not_object"), (good + good, "not_object"), (f"{good},{good}", "not_object"), (good.replace('"', "'"), "not_object"),
+             (good[:-5], "not_object"), (b"\xff" + good.encode(), "not_object"), (good.encode().replace(b'"1"', b'"\xff"'), "not_object"),
+             ("null", "not_object"), ("[]", "not_object"), ("", "not_object"), (None, "not_object"), ("{}", "missing_key"),
+             (time % '"2025-02-01T10:00:00"', "missing_key"), (time % '"2025-02-01"', "missing_key"), (time % "1738404000", "missing_key")]
+    rows = [(0, i, v.encode() if isinstance(v, str) else v) for i, (v, _) in enumerate(cases)]
+    raw = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    for keys_only in (False, True):
+        got = {r.offset: r for r in decode_messages(raw, keep=("offset",), keys_only=keys_only).collect()}
+        assert [got[i].reason for i in range(len(cases))] == [reason for _, reason in cases]
+        assert {str(got[i].snapshot.crawl_time) for i in range(3)} == {"2025-02-01 10:00:00"} or keys_only

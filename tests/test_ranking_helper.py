@@ -28,3 +28,14 @@ def test_global_rank(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "v bigint")
     assert rank_rows(df, [F.col("v")]).count() == 0
+
+
+def test_ranks_survive_a_dropped_cache(spark):
+    n = 1_000_000
+    df = spark.range(n).select((F.col("id") % 3).alias("grp"), F.xxhash64("id").alias("v"), F.concat(F.lit("row "), "id").alias("text"))
+    for by in ([], ["grp"]):
+        ranked = rank_rows(df, [F.col("v").desc()], by=by)
+        spark.catalog.clearCache()
+        groups = ranked.groupBy(*by).agg(F.count("*").alias("n"), F.max("rank").alias("last"), F.count_distinct("rank").alias("ranks"), F.max("text")).collect()
+        assert sum(r.n for r in groups) == n
+        assert all(r.n == r.last == r.ranks for r in groups)

@@ -34,9 +34,9 @@ def test_documents_round_trip_and_replace(spark, scratch):
     docs = pack_rankings(flat)
     write_ranking_documents(docs, store)
     assert_same_rows(read_rankings(spark, store), flat.toPandas())
-    # Re-publishing the newest day replaces its documents and leaves the other days.
+    # Re-publishing the newest crawl replaces its documents and leaves the others of its day.
     newest = snaps.agg(F.max("crawl_time")).first()[0]
-    write_ranking_documents(docs.where(F.to_date("crawl_time") == F.lit(newest.date())), store)
+    write_ranking_documents(docs.where(F.col("crawl_time") == F.lit(newest)), store)
     stored = read_ranking_documents(spark, store)
     assert stored.count() == docs.count()
     assert stored.groupBy("ranking", "crawl_time").count().where("count > 1").count() == 0

@@ -23,24 +23,36 @@ KEY_SCHEMA = T.StructType([T.StructField("stream_id", T.StringType()),
                            T.StructField("crawl_time", T.TimestampType())])
 
 
+# A full date and time with a zone.
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+
+
 def decode_snapshot(text: str | Column, schema: T.StructType = SNAPSHOT_SCHEMA) -> Column:
-    """Struct of the 16 snapshot fields parsed from a JSON message.
+    """Struct of the 16 snapshot fields parsed from a JSON message; null unless the text is exactly
+    one JSON object.
 
     Field names match exactly; unknown fields are ignored; a JSON number in a text field keeps
-    its digits; times with 'Z' or an offset become UTC instants; a value that does not fit its
-    field's type leaves that field null and keeps the others.
+    its digits; times with 'Z' or an offset become UTC instants, and crawl_time must be written
+    in full with its zone; a value that does not fit its field's type leaves that field null and
+    keeps the others.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, schema)
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "crawl_time" else f.dataType) for f in schema])
+    # Inside brackets, anything after the object makes a second element or breaks the syntax.
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(as_text), {"allowSingleQuotes": "false"})
+    found = F.when(F.is_valid_utf8(text) & (F.size(one) == 1), F.get(one, F.lit(0)))
+    crawl_time = found["crawl_time"]
+    return F.when(found.isNotNull(), found.withField("crawl_time", F.when(crawl_time.rlike(INSTANT_PATTERN), crawl_time.try_cast("timestamp"))))
 
 
 def message_status(text: str | Column, decoded: str | Column) -> Column:
     """Why a message cannot be archived, or null when it can.
 
-    'not_object' when the text is not one complete JSON object (null, empty, cut short or
-    another JSON value); 'missing_key' when the object lacks a stream_id or a valid crawl_time.
+    'not_object' when the text is not one complete JSON object (null, empty, cut short, followed by
+    more text or another JSON value); 'missing_key' when the object lacks a stream_id or a valid
+    crawl_time.
     """
     text = F.col(text) if isinstance(text, str) else text
     decoded = F.col(decoded) if isinstance(decoded, str) else decoded
-    return (F.when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+    return (F.when(decoded.isNull() | F.json_object_keys(text).isNull(), F.lit("not_object"))
             .when(decoded["stream_id"].isNull() | decoded["crawl_time"].isNull(), F.lit("missing_key")))

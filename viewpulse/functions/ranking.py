@@ -15,10 +15,9 @@ rankings here are numbered the way ``zipWithIndex`` numbers an RDD:
 No task ever holds more than one range partition, whatever the skew.
 
 Spark seeds the sampling of range bounds with the RDD id, so two exchanges over the same rows
-can draw different bounds. The numbered rows are therefore persisted right after the single
-range shuffle and both branches read that one evaluation. Should an executor and its blocks be
-lost, Spark recomputes them from the same shuffle dependency, whose bounds are fixed, so every
-row lands in the same partition again and the per-partition counts still hold.
+can draw different bounds. The numbered rows are therefore checkpointed right after the single
+range shuffle, to the folder that all executors share, and both branches read those files. Lost
+executors and dropped caches change nothing.
 """
 
 from __future__ import annotations
@@ -30,15 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbered rows persisted by rank_rows, until release_ranked_rows() frees them.
-_persisted: list[DataFrame] = []
-
-
-def release_ranked_rows() -> None:
-    """Unpersist the rows numbered so far. Call once their rankings have been written, as a
-    long-running job (a live stream) does after each micro-batch."""
-    while _persisted:
-        _persisted.pop().unpersist()
+from viewpulse.functions.broadcast import broadcast_if_small
+from viewpulse.session import shared_dir
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "rank",
@@ -51,24 +43,22 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
 
     Range partitioning reads its input twice, once to sample bounds and once to shuffle. When
     the input is expensive to recompute after its last shuffle (a window pipeline, say), pass
-    ``cache_input=True``: the input is cached, the numbered rows are materialized at once, and
-    the input cache is released. A plain scan is cheaper to read twice than to cache.
+    ``cache_input=True``: the input is cached until the numbered rows are stored. A plain scan is cheaper to read twice than to cache.
     """
     by = list(by)
+    shared_dir(df.sparkSession)
     if cache_input:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
     # Without an explicit count, adaptive execution sizes the range partitions to the data; the
-    # partition ids are taken inside the persisted plan, so both branches see the same ones.
+    # partition ids are taken inside the stored plan, so both branches see the same ones.
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     tagged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_rk_part", F.spark_partition_id())
               .withColumn("_rk_pos", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    _persisted.append(tagged)
+              .checkpoint())
     if cache_input:
-        tagged.count()
         df.unpersist()
 
     slices = tagged.groupBy("_rk_part", *by).agg(
@@ -79,9 +69,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), na
         *[F.col(c).alias(f"_rk_k{i}") for i, c in enumerate(by)],
         "_rk_first",
         F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)).alias("_rk_before"))
-    if not by:
-        # Without groups the offsets table has at most one row per range partition.
-        slices = F.broadcast(slices)
+    # One row per partition and group in it: broadcast where that is few, so that the ranked rows
+    # are not shuffled again.
+    slices = broadcast_if_small(slices)
 
     cond = reduce(lambda a, b: a & b,
                   [F.col("_rk_part") == F.col("_rk_spart")]

@@ -17,9 +17,9 @@ from viewpulse.functions.columns import crawl_time_from_name, null_if_sentinel
 from viewpulse.schemas import LINE_FIELDS, SNAPSHOT_COLUMNS
 from viewpulse.session import shared_dir
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 LINE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # Reasons a line is quarantined, in the order they are checked.
@@ -66,7 +66,7 @@ def parse_crawl_lines(lines: DataFrame) -> DataFrame:
     instead of being pushed below the parse, where the optimizer would inline the whole parse
     into the filter expression.
     """
-    text = lines.select("file_name", F.regexp_replace(F.col("line"), r"\r$", "").alias("line"))
+    text = lines.select("file_name", F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"))
     split = text.select(
         "file_name", "line",
         crawl_time_from_name(F.col("file_name")).alias("crawl_time"),

@@ -52,8 +52,9 @@ def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     """
     text = raw.select(*keep, F.col("value").cast("string").alias("text"))
     schema = KEY_SCHEMA if keys_only else SNAPSHOT_SCHEMA
-    decoded = (text.withColumn("snapshot", decode_snapshot(F.col("text"), schema))
-               .withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
+    parsed = text.withColumn("snapshot", decode_snapshot(F.col("text"), schema))
+    parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    decoded = (parsed.withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
