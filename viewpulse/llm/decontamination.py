@@ -29,8 +29,10 @@ def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFr
     plain = F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))
     marked = F.regexp_replace(F.regexp_replace("plain", rf"{NAME}\p{{L}}*", NAME), r"(?<![^ ])\p{N}+(?![^ ])", NUMBER)
     marked = F.regexp_replace(marked, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
-    split = once(texts, *keys, plain.alias("plain")).where("plain != ''")
-    split = once(split, *keys, F.split(F.replace("plain", F.lit(NAME), F.lit("")), " ").alias("words"), F.when(F.col("plain") != marked, F.split(marked, " ")).alias("template"))
+    plainly = once(texts, *keys, plain.alias("plain")).where("plain != ''")
+    # Most texts have neither names nor numbers, and need no search for units.
+    split = once(plainly, *keys, "plain", F.when(F.col("plain").rlike(rf"[{NAME}\p{{N}}]"), marked).alias("marked"))
+    split = once(split, *keys, F.split(F.when(F.col("marked").isNull(), F.col("plain")).otherwise(F.replace("plain", F.lit(NAME), F.lit(""))), " ").alias("words"), F.split("marked", " ").alias("template"))
     first = F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
     none = F.lit(None).cast("array<string>")
     literal = F.transform(first, lambda _, i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, WORDS)).alias("window"), F.lit(True).alias("literal"), none.alias("slots")))
