@@ -1,9 +1,11 @@
 """Helpers to compare Spark results with DuckDB reference SQL."""
 
+import datetime as dt
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["archive", "messages", "crawl_lines", "id_lists"]
@@ -26,6 +28,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm_value, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -34,6 +38,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if type(v) is dt.date:  # DuckDB hands dates over as times
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm_value(v.item())
     if isinstance(v, int):
@@ -44,7 +50,7 @@ def _norm_value(v):
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False):
-        out.append(tuple(_norm_value(None if (not isinstance(v, (str, bytes, list)) and pd.isna(v)) else v)
+        out.append(tuple(_norm_value(None if (not isinstance(v, (str, bytes, list, np.ndarray)) and pd.isna(v)) else v)
                          for v in rec))
     return out
 

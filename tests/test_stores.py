@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tables_dir
 from viewpulse.operators.histories import all_histories
 from viewpulse.plans.archive_reports import archive
+from viewpulse.plans.platforms import load_platform_lists
 from viewpulse.sinks.feeds import write_feed
+from viewpulse.sinks.members import load_members, stored_members
 from viewpulse.sinks.rankings import append_ranking_json, pack_rankings, write_ranking_documents
 from viewpulse.sources.feeds import read_feed
 from viewpulse.sources.rankings import read_ranking_documents, read_ranking_json, read_rankings
@@ -15,7 +18,7 @@ from viewpulse.sources.rankings import read_ranking_documents, read_ranking_json
 
 def test_feed_keeps_odd_text(spark, scratch):
     # Made-up names with the characters a CSV writer must protect.
-    names = ['a,b', 'q"x', "back\\", "", "  sp  ", "uni ✓ 日本", '"open', "new\nline", None, "\\N2"]
+    names = ['a,b', 'q"x', "back\\", "", "  sp  ", "uni ✓ 日本", '"open', "new\nline", None, "\\N2", "\\N", "\\\\N"]
     t = dt.datetime(2025, 1, 27, 0, 15, 0, 123456)
     rows = [(f"s{i}", n, i, i, n, i * 10, t) for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, "stream_id string, game_name string, current_view bigint, "
@@ -27,6 +30,27 @@ def test_feed_keeps_odd_text(spark, scratch):
     assert_same_rows(back, want.toPandas())
 
 
+def test_large_crawl_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("game_name"), F.lit("2025-01-01").cast("timestamp").alias("crawl_time"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        write_feed(rows.repartition(8), f"{scratch}/game", "game")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = read_feed(spark, f"{scratch}/game", "game")
+    assert stored.count() == 200_000 and len(stored.inputFiles()) > 1
+
+
+def test_failed_load_leaves_the_members(spark, scratch):
+    lines = spark.createDataFrame([("ps4_ids.txt", " 7 "), ("all_ids.txt", "8"), ("all_ids.txt", "x8"), ("all_ids.txt", "")], "file_name string, line string")
+    junk = load_platform_lists(lines, f"{scratch}/members", f"{scratch}/report")
+    assert [tuple(r) for r in junk.collect()] == [("all_ids.txt", "x8")]
+    broken = spark.range(100).select(F.lit("all").alias("platform"), F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("made-up fault")).cast("long")).alias("broadcaster_id"))
+    with pytest.raises(Exception, match="made-up fault"):
+        load_members(broken, f"{scratch}/members")
+    assert sorted(tuple(r) for r in stored_members(spark, f"{scratch}/members").collect()) == [("all", 8), ("ps4", 7)]
+
+
 def test_documents_round_trip_and_replace(spark, scratch):
     snaps = archive(spark, tables_dir("sf0.001"))
     flat = all_histories(snaps)

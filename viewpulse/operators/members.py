@@ -49,6 +49,24 @@ def platform_counts(members_df: DataFrame) -> DataFrame:
         "pc_broadcaster", F.col("all_broadcaster") - F.col("ps4_broadcaster") - F.col("xbox_broadcaster"))
 
 
+def platform_audience(members_df: DataFrame, archive: DataFrame) -> DataFrame:
+    """PS4, Xbox and PC ranked by the viewers of their broadcasters, summed over the archive.
+
+    An id is on a list or not, however often it is listed. One on both console lists counts in full
+    for each; PC has the ids of 'all' that are on neither. The archive is summed up per broadcaster
+    before the join.
+    """
+    listed = members_df.groupBy("broadcaster_id").agg(*[F.bool_or(F.col("platform") == p).alias(p) for p in PLATFORMS])
+    audience = archive.groupBy("broadcaster_id").agg(F.sum("current_view").alias("views"))
+    on = {"ps4": F.col("ps4"), "xbox": F.col("xbox"), "pc": F.col("all") & ~F.col("ps4") & ~F.col("xbox")}
+    sums = listed.join(audience, "broadcaster_id").agg(
+        *[F.coalesce(F.sum(F.when(holds, F.col("views"))), F.lit(0)).alias(p) for p, holds in on.items()])
+    long = sums.select(F.inline(F.array(*[F.struct(F.lit(p).alias("platform"), F.col(p).alias("sum_view")) for p in on])))
+    # Three rows: a single-partition window is the whole ranking.
+    w = Window.orderBy(F.col("sum_view").desc(), F.col("platform").asc())
+    return long.withColumn("rank", F.row_number().over(w).cast("bigint"))
+
+
 def platform_preference(members_df: DataFrame) -> DataFrame:
     """PS4, Xbox and PC ranked by broadcaster count (ties by platform name); rank 1 is the
     preferred platform."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import histories, rankings, reports, snapshots
+from viewpulse.operators import broadcasts, histories, rankings, reports, snapshots
 from viewpulse.session import use_utc
 from viewpulse.sources.tables import read_archive, table_path
 
@@ -90,6 +90,18 @@ def approx_distinct_streams_per_game(spark: SparkSession, tables_dir: str) -> Da
     return reports.approx_distinct_streams_per_game(archive(spark, tables_dir))
 
 
+def broadcast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return broadcasts.broadcast_report(archive(spark, tables_dir))
+
+
+def game_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return broadcasts.game_switches(archive(spark, tables_dir))
+
+
+def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return broadcasts.follower_growth(archive(spark, tables_dir))
+
+
 # Filters and projections.
 def latest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.latest_crawl(archive(spark, tables_dir))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from viewpulse.operators import members as ops
 from viewpulse.operators import reports
 from viewpulse.plans.archive_reports import archive
-from viewpulse.schemas import MEMBER_SCHEMA
 from viewpulse.session import use_utc, work_dir
-from viewpulse.sinks.members import load_members
+from viewpulse.sinks.members import load_members, stored_members
 from viewpulse.sources.tables import read_table
 
 
@@ -22,27 +21,19 @@ def id_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_platform_lists(lines: DataFrame, members_path: str, report_dir: str) -> DataFrame:
     """Validate the lists, report junk lines, then replace the members table.
 
-    The new content is fully written to a staging folder before the table is touched, so a
-    failure while reading or parsing the lists leaves the old members table as it was.
-    Junk lines (file_name, line) are written to ``report_dir``/junk and returned.
+    A failure at any step leaves the old members table as it was. Junk lines (file_name, line) are
+    written to ``report_dir``/junk and returned.
     """
-    spark = lines.sparkSession
-    staged, junk = f"{report_dir}/staged_members", f"{report_dir}/junk"
-    ops.members(lines).write.mode("overwrite").parquet(staged)
-    ops.junk_lines(lines).write.mode("overwrite").parquet(junk)
-    load_members(spark.read.schema(MEMBER_SCHEMA).parquet(staged), members_path)
-    return spark.read.parquet(junk)
-
-
-def read_members(spark: SparkSession, members_path: str) -> DataFrame:
-    return spark.read.schema(MEMBER_SCHEMA).parquet(members_path).select("platform", "broadcaster_id")
+    ops.junk_lines(lines).write.mode("overwrite").parquet(f"{report_dir}/junk")
+    load_members(ops.members(lines), members_path)
+    return lines.sparkSession.read.parquet(f"{report_dir}/junk")
 
 
 def platform_list_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The members table after loading the three lists."""
     root = work_dir(spark, "platform_list_load")
     load_platform_lists(id_lines(spark, tables_dir), f"{root}/members", f"{root}/load")
-    return read_members(spark, f"{root}/members")
+    return stored_members(spark, f"{root}/members")
 
 
 def member_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +42,7 @@ def member_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = id_lines(spark, tables_dir)
     load_platform_lists(lines, f"{root}/members", f"{root}/load1")
     load_platform_lists(lines, f"{root}/members", f"{root}/load2")
-    return read_members(spark, f"{root}/members")
+    return stored_members(spark, f"{root}/members")
 
 
 def platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +53,10 @@ def platform_preference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.platform_preference(ops.members(id_lines(spark, tables_dir)))
 
 
+def platform_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.platform_audience(ops.members(id_lines(spark, tables_dir)), archive(spark, tables_dir))
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.table_counts(archive(spark, tables_dir), ops.members(id_lines(spark, tables_dir)))
 
@@ -74,7 +69,7 @@ def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_platform_lists(id_lines(spark, tables_dir), f"{root}/members", f"{root}/load")
     snaps = archive(spark, tables_dir)
     outputs = {
-        "platform_counts": ops.platform_counts(read_members(spark, f"{root}/members")),
+        "platform_counts": ops.platform_counts(stored_members(spark, f"{root}/members")),
         "broadcaster_game_peak": reports.broadcaster_game_peak(snaps),
         "archive_leaderboards": reports.archive_leaderboards(snaps),
     }
