@@ -11,6 +11,7 @@ from viewpulse.plans.archive_reports import archive
 from viewpulse.plans.platforms import load_platform_lists
 from viewpulse.sinks.feeds import write_feed
 from viewpulse.sinks.members import load_members, stored_members
+from viewpulse.sinks.messages import publish_messages
 from viewpulse.sinks.rankings import append_ranking_json, pack_rankings, write_ranking_documents
 from viewpulse.sources.feeds import read_feed
 from viewpulse.sources.rankings import read_ranking_documents, read_ranking_json, read_rankings
@@ -68,6 +69,14 @@ def test_documents_round_trip_and_replace(spark, scratch):
     assert key.startswith('{"' + newest.strftime("%Y-%m-%dT%H:%M:%S") + '":[')
 
 
+def test_offsets_stay_unique_over_publishes(spark, scratch):
+    rows = spark.range(0, 50, numPartitions=4).select(F.col("id").cast("string").alias("value"))
+    for _ in range(3):
+        publish_messages(rows, f"{scratch}/topic", format="parquet")
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.count() == 150 and topic.select("partition", "offset").distinct().count() == 150
+
+
 def test_json_lines_round_trip(spark, scratch):
     flat = all_histories(archive(spark, tables_dir("odd")))
     append_ranking_json(flat, f"{scratch}/log")
