@@ -93,3 +93,15 @@ def test_leaks_as_they_stand_and_asked_again(spark):
     assert {(d, i) for d, i, _ in found} == {(1, 10), (2, 10)}, found
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_are_judged_place_by_place(spark):
+    # Made-up worksheets that ask one question with several sets of values.
+    item = "a farmer named Anna sells 12 apples for 3 euros each and then gives Anna 12 pears, so how many euros does the farmer have at the end of the day"
+    asked = [item.replace("Anna", name).replace("12", str(n)).replace("3", str(n + 1)) for name, n in (("Peter", 40), ("Olga", 50))]
+    mixed = item.replace("Anna", "Peter", 1).replace("12", "40", 1)
+    longer = asked[1].replace("each and", "each day and")  # one more word moves all that follow
+    rows = [(1, " ".join(asked)), (2, f"{asked[0]} and {longer}"), (3, f"{mixed} {mixed}"), (None, asked[0]), (None, asked[1]), (4, asked[0] + " a boy sells 7 apples for 9 euros each and then leaves")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 1, 2, 4] and all(r.slots_agree for r in found)

@@ -2,13 +2,13 @@
 
 Numbers, names and units are values that a question can be asked with again. They become typed
 placeholders, so that windows of words match whatever the values are. A document leaks an item if it
-holds most of the item's windows word for word, or most of its template with every value of the item
-replaced in one way throughout.
+holds most of the item's windows word for word, or most of its template in one place with every value
+of the item replaced in one way throughout that place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.broadcast import broadcast_if_small
@@ -20,9 +20,8 @@ UNITS = "km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|kg|g|mg|lbs?|pounds?|oz|l|ml|l
 
 def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     """One row for each window of every text: the keys, ``n`` (windows of the text), ``at`` (the
-    window's position), ``window`` (hash of its words), ``literal`` and ``slots``. A text with
-    placeholders has each window twice: literal, and as a template with the values of its slots. Case
-    and punctuation do not count. A text of fewer words is one window; one without words has none."""
+    window's position), ``window`` (hash of its words), ``literal``, and for templates ``slots``, the
+    words and placeholders of the window. A text with placeholders has each window twice. Case and punctuation do not count. A text of fewer words is one window; one without words has none."""
     once = lambda df, *columns: df.select(F.inline(F.array(F.struct(*columns))))  # computes each column once per row
     # A capitalised word in the middle of a sentence is a name.
     named = F.regexp_replace(F.col(text), r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1")
@@ -34,30 +33,56 @@ def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFr
     split = once(plainly, *keys, "plain", F.when(F.col("plain").rlike(rf"[{NAME}\p{{N}}]"), marked).alias("marked"))
     split = once(split, *keys, F.split(F.when(F.col("marked").isNull(), F.col("plain")).otherwise(F.replace("plain", F.lit(NAME), F.lit(""))), " ").alias("words"), F.split("marked", " ").alias("template"))
     first = F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
-    none = F.lit(None).cast("array<string>")
-    literal = F.transform(first, lambda _, i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, WORDS)).alias("window"), F.lit(True).alias("literal"), none.alias("slots")))
-    values = lambda i: F.filter(F.slice("words", i + 1, WORDS), lambda _, k: F.get("template", i + k).isin(NAME, NUMBER, UNIT))
-    open_windows = F.transform(first, lambda _, i: F.struct(i.alias("at"), F.xxhash64(F.slice("template", i + 1, WORDS)).alias("window"), F.lit(False).alias("literal"), values(i).alias("slots")))
+    hashes = lambda words: F.transform(first, lambda _, i: F.xxhash64(F.slice(words, i + 1, WORDS)))
+    hashed = once(split, *keys, "words", "template", F.size(first).alias("n"), hashes("words").alias("plain"), hashes("template").alias("open"))
+    none = F.lit(None).cast("struct<words: array<string>, template: array<string>>")
+    literal = F.transform("plain", lambda h, i: F.struct(i.alias("at"), h.alias("window"), F.lit(True).alias("literal"), none.alias("slots")))
+    slots = lambda i: F.struct(F.slice("words", i + 1, WORDS).alias("words"), F.slice("template", i + 1, WORDS).alias("template"))
     # A template window without a slot repeats a literal one.
-    both = F.when(F.col("template").isNull(), literal).otherwise(F.concat(literal, F.filter(open_windows, lambda w: F.size(w.slots) > 0)))
-    return split.select(*keys, F.size(first).alias("n"), F.inline(both))
+    opened = F.transform("open", lambda h, i: F.when(h != F.get("plain", i), F.struct(i.alias("at"), h.alias("window"), F.lit(False).alias("literal"), slots(i).alias("slots"))))
+    both = F.when(F.col("template").isNull(), literal).otherwise(F.concat(literal, F.filter(opened, lambda w: w.isNotNull())))
+    return hashed.select(*keys, "n", F.inline(both))
+
+
+def occurrences(place: Column, at: Column, n: Column) -> Column:
+    """Groups that a match belongs to, by its offset: where the item would begin in the document. An
+    inserted or missing word moves the offset, so there are groups of one offset and of ever more
+    neighbouring ones, up to the item's length; each width has two rows of groups that overlap by half."""
+    start = place - at
+    widths = F.transform(F.sequence(F.lit(1), F.ceil(F.log2(n + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("long"))
+    group = lambda width, shift: F.struct(width.alias("width"), F.lit(shift).alias("shift"), F.floor((start + width * shift / 2) / width).alias("group"))
+    return F.concat(F.array(group(F.lit(1).cast("long"), 0)), F.transform(widths, lambda w: group(w, 0)), F.transform(widths, lambda w: group(w, 1)))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text", share: float = 0.8) -> DataFrame:
     """Documents that hold ``share`` or more of the windows of a benchmark item.
 
     Returns one row per document key and item: ``n_windows`` of the item, how many of them the
-    document has in any way (``n_template``) and word for word (``n_exact``), and ``slots_agree``.
-    Keys and items may repeat or be null; rows with the same key count as one document. The item
-    table is broadcast only when its size allows; a larger one is joined by shuffling hashes.
+    document has in any way (``n_template``) and word for word (``n_exact``), and ``slots_agree``:
+    whether some place of the document, or the document as a whole, has enough of them with one value
+    for each value of the item. Keys and items may repeat or be null; rows with the same key count as
+    one document, those with a null key each as their own. The item table is broadcast only when its
+    size allows; a larger one is joined by shuffling hashes.
     """
     items = template_windows(benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")), "item")
     items = items.select("item", "window", F.col("n").alias("n_windows"), "at", F.col("slots").alias("asked"))
-    found = template_windows(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "key").select("key", "window", "literal", "slots")
-    pairs = found.join(broadcast_if_small(items), "window").groupBy("key", "item").agg(
-        F.max("n_windows").alias("n_windows"), F.count_distinct("at").alias("n_template"), F.count_distinct(F.when(F.col("literal"), F.col("at"))).alias("n_exact"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("slots"))
-    agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.asked)))
+    rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    found = template_windows(rows, "key", "row").select("key", "row", "window", "literal", F.col("at").alias("place"), F.col("slots.words").alias("words"))
     enough = lambda n: F.col(n) >= share * F.col("n_windows")
-    return (pairs.select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", "n_template", "n_exact", agree.alias("slots_agree"))
-            .where(enough("n_exact") | enough("n_template") & F.col("slots_agree")))
+    document = ["key", "item", F.when(F.col("key").isNull(), F.col("row")).alias("own")]
+    held = (found.join(broadcast_if_small(items), "window").groupBy(*document)
+            .agg(F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("row", "place", "at", "literal", "asked", "words")).alias("matches")))
+    distinct = lambda matches: F.size(F.array_distinct(F.transform(matches, lambda m: m.at)))
+    held = held.select("key", "item", "own", "n_windows", distinct(F.col("matches")).alias("n_template"), distinct(F.filter("matches", lambda m: m.literal)).alias("n_exact"), "matches")
+    # Few documents get here; their matches are looked at place by place.
+    plain = ["key", "item", "own", "n_windows", "n_template", "n_exact"]
+    matches = held.where(enough("n_template")).select(*plain, F.inline("matches"))
+    is_slot = lambda p: p.template.isin(NAME, NUMBER, UNIT)
+    values = F.transform(F.filter(F.arrays_zip(F.col("asked.words").alias("asked"), F.col("asked.template").alias("template"), F.col("words").alias("found")), is_slot), lambda p: F.struct(p.asked.alias("asked"), p.found.alias("found")))
+    whole = F.struct(F.lit(None).cast("long").alias("row"), F.lit(None).cast("struct<width: bigint, shift: int, group: bigint>").alias("offsets"))
+    places = F.transform(occurrences(F.col("place"), F.col("at"), F.col("n_windows")), lambda g: F.struct(F.col("row").alias("row"), g.alias("offsets")))
+    placed = matches.select(*plain, "at", values.alias("slots"), F.explode(F.concat(F.array(whole), places)).alias("place"))
+    judged = placed.groupBy(*plain, "place").agg(F.size(F.collect_set("at")).alias("n_here"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    agree = enough("n_here") & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.asked))))
+    return (judged.groupBy("key", "item").agg(*[F.max(c).alias(c) for c in plain[3:]], F.bool_or(agree).alias("slots_agree"))
+            .where(enough("n_exact") | F.col("slots_agree")).select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", "n_template", "n_exact", "slots_agree"))
