@@ -105,3 +105,13 @@ def test_leaks_are_judged_place_by_place(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = benchmark_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string")).collect()
     assert sorted(r.doc_id or 0 for r in found) == [0, 1, 2, 4] and all(r.slots_agree for r in found)
+
+
+def test_names_that_start_sentences_are_values(spark):
+    item = "Anna has 12 apples in her basket. Anna gives 5 apples to a friend at school. Anna then buys 30 more apples. How many apples are there now?"
+    again = item.replace("Anna", "Peter").replace("12", "40").replace("30", "70").replace("5", "9")
+    docs = spark.createDataFrame([(1, f"Question: {again}"), (2, again.replace("Peter", "Olga", 1)), (3, item.lower())], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = {r.doc_id: r.n_template for r in benchmark_leaks(docs, benchmark).collect()}
+    assert 1 in found and 2 not in found and 3 in found, found
+    assert found[1] == len(item.split()) - 4, found

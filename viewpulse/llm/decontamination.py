@@ -15,33 +15,40 @@ from viewpulse.functions.broadcast import broadcast_if_small
 
 WORDS = 5  # in a window
 NAME, NUMBER, UNIT = "", "", ""  # placeholders: private characters, in no real word
+START = ""  # marks a capitalised word that starts a sentence
 UNITS = "km|m|cm|mm|mi|miles?|ft|feet|inch(?:es)?|kg|g|mg|lbs?|pounds?|oz|l|ml|litres?|liters?|s|sec(?:onds?)?|min(?:utes?)?|h|hours?|days?|weeks?|months?|years?|euros?|dollars?|cents?|percent|degrees?"
 
 
 def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFrame:
     """One row for each window of every text: the keys, ``n`` (windows of the text), ``at`` (the
-    window's position), ``window`` (hash of its words), ``literal``, and for templates ``slots``, the
-    words and placeholders of the window. A text with placeholders has each window twice. Case and punctuation do not count. A text of fewer words is one window; one without words has none."""
+    window's position), ``window`` (hash of its words), ``reading`` and ``slots``. Reading 0 is literal.
+    Templates follow where they differ: in reading 1, capitalised words in the middle of a sentence are
+    names, in reading 2 those that start one are too. Their ``slots`` are the words and placeholders of
+    the window. Case and punctuation do not count otherwise. A text of fewer words is one window; one
+    without words has none."""
     once = lambda df, *columns: df.select(F.inline(F.array(F.struct(*columns))))  # computes each column once per row
-    # A capitalised word in the middle of a sentence is a name.
     named = F.regexp_replace(F.col(text), r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1")
-    plain = F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))
-    marked = F.regexp_replace(F.regexp_replace("plain", rf"{NAME}\p{{L}}*", NAME), r"(?<![^ ])\p{N}+(?![^ ])", NUMBER)
-    marked = F.regexp_replace(marked, rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
-    plainly = once(texts, *keys, plain.alias("plain")).where("plain != ''")
-    # Most texts have neither names nor numbers, and need no search for units.
-    split = once(plainly, *keys, "plain", F.when(F.col("plain").rlike(rf"[{NAME}\p{{N}}]"), marked).alias("marked"))
-    split = once(split, *keys, F.split(F.when(F.col("marked").isNull(), F.col("plain")).otherwise(F.replace("plain", F.lit(NAME), F.lit(""))), " ").alias("words"), F.split("marked", " ").alias("template"))
+    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{N}}{NAME}])(\p{{Lu}}\p{{Ll}}+)", f"{START}$1")
+    plain = F.trim(F.regexp_replace(F.lower(named), rf"[^\p{{L}}\p{{N}}{NAME}{START}]+", " "))
+    plainly = once(texts, *keys, plain.alias("marked")).where("marked != ''")
+    numbered = F.regexp_replace(F.regexp_replace("marked", r"(?<![^ ])\p{N}+(?![^ ])", NUMBER), rf"(?<={NUMBER} )(?:{UNITS})(?![^ ])", UNIT)
+    # Most texts have no numbers, and need no search for units.
+    split = once(plainly, *keys, "marked", F.when(F.col("marked").rlike(r"\p{N}"), numbered).otherwise(F.col("marked")).alias("numbered"))
+    inside = F.regexp_replace(F.replace("numbered", F.lit(START), F.lit("")), rf"{NAME}\p{{L}}*", NAME)
+    split = once(split, *keys, F.split(F.translate("marked", NAME + START, ""), " ").alias("words"),
+                 F.split(F.when(F.col("numbered").rlike(f"[{NAME}{NUMBER}]"), inside), " ").alias("template"),
+                 F.split(F.when(F.contains("numbered", F.lit(START)), F.regexp_replace("numbered", rf"[{NAME}{START}]\p{{L}}*", NAME)), " ").alias("starts"))
     first = F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
-    hashes = lambda words: F.transform(first, lambda _, i: F.xxhash64(F.slice(words, i + 1, WORDS)))
-    hashed = once(split, *keys, "words", "template", F.size(first).alias("n"), hashes("words").alias("plain"), hashes("template").alias("open"))
+    hashes = lambda words: F.when(F.col(words).isNotNull(), F.transform(first, lambda _, i: F.xxhash64(F.slice(words, i + 1, WORDS))))
+    hashed = once(split, *keys, "words", "template", "starts", F.size(first).alias("n"), hashes("words").alias("plain"), hashes("template").alias("inside"), hashes("starts").alias("open"))
     none = F.lit(None).cast("struct<words: array<string>, template: array<string>>")
-    literal = F.transform("plain", lambda h, i: F.struct(i.alias("at"), h.alias("window"), F.lit(True).alias("literal"), none.alias("slots")))
-    slots = lambda i: F.struct(F.slice("words", i + 1, WORDS).alias("words"), F.slice("template", i + 1, WORDS).alias("template"))
-    # A template window without a slot repeats a literal one.
-    opened = F.transform("open", lambda h, i: F.when(h != F.get("plain", i), F.struct(i.alias("at"), h.alias("window"), F.lit(False).alias("literal"), slots(i).alias("slots"))))
-    both = F.when(F.col("template").isNull(), literal).otherwise(F.concat(literal, F.filter(opened, lambda w: w.isNotNull())))
-    return hashed.select(*keys, "n", F.inline(both))
+    row = lambda i, h, reading, slots: F.struct(i.alias("at"), h.alias("window"), F.lit(reading).alias("reading"), slots.alias("slots"))
+    slots = lambda template, i: F.struct(F.slice("words", i + 1, WORDS).alias("words"), F.slice(template, i + 1, WORDS).alias("template"))
+    # A window that reads the same with fewer placeholders is not repeated.
+    inside = F.transform("inside", lambda h, i: F.when(h != F.get("plain", i), row(i, h, 1, slots("template", i))))
+    opened = F.transform("open", lambda h, i: F.when(h != F.coalesce(F.get("inside", i), F.get("plain", i)), row(i, h, 2, slots("starts", i))))
+    known = lambda rows: F.coalesce(F.filter(rows, lambda w: w.isNotNull()), F.array().cast("array<struct<at: int, window: bigint, reading: int, slots: struct<words: array<string>, template: array<string>>>>"))
+    return hashed.select(*keys, "n", F.inline(F.concat(F.transform("plain", lambda h, i: row(i, h, 0, none)), known(inside), known(opened))))
 
 
 def occurrences(place: Column, at: Column, n: Column) -> Column:
@@ -65,15 +72,15 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_
     size allows; a larger one is joined by shuffling hashes.
     """
     items = template_windows(benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")), "item")
-    items = items.select("item", "window", F.col("n").alias("n_windows"), "at", F.col("slots").alias("asked"))
+    items = items.select("item", "window", F.col("n").alias("n_windows"), "at", F.col("slots").alias("asked"), F.col("reading").alias("read"))
     rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    found = template_windows(rows, "key", "row").select("key", "row", "window", "literal", F.col("at").alias("place"), F.col("slots.words").alias("words"))
+    found = template_windows(rows, "key", "row").select("key", "row", "window", "reading", F.col("at").alias("place"), F.col("slots.words").alias("words"))
     enough = lambda n: F.col(n) >= share * F.col("n_windows")
     document = ["key", "item", F.when(F.col("key").isNull(), F.col("row")).alias("own")]
     held = (found.join(broadcast_if_small(items), "window").groupBy(*document)
-            .agg(F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("row", "place", "at", "literal", "asked", "words")).alias("matches")))
+            .agg(F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("row", "place", "at", F.greatest("reading", "read").alias("reading"), "asked", "words")).alias("matches")))
     distinct = lambda matches: F.size(F.array_distinct(F.transform(matches, lambda m: m.at)))
-    held = held.select("key", "item", "own", "n_windows", distinct(F.col("matches")).alias("n_template"), distinct(F.filter("matches", lambda m: m.literal)).alias("n_exact"), "matches")
+    held = held.select("key", "item", "own", "n_windows", distinct(F.col("matches")).alias("n_template"), distinct(F.filter("matches", lambda m: m.reading == 0)).alias("n_exact"), "matches")
     # Few documents get here; their matches are looked at place by place.
     plain = ["key", "item", "own", "n_windows", "n_template", "n_exact"]
     matches = held.where(enough("n_template")).select(*plain, F.inline("matches"))
@@ -81,8 +88,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_
     values = F.transform(F.filter(F.arrays_zip(F.col("asked.words").alias("asked"), F.col("asked.template").alias("template"), F.col("words").alias("found")), is_slot), lambda p: F.struct(p.asked.alias("asked"), p.found.alias("found")))
     whole = F.struct(F.lit(None).cast("long").alias("row"), F.lit(None).cast("struct<width: bigint, shift: int, group: bigint>").alias("offsets"))
     places = F.transform(occurrences(F.col("place"), F.col("at"), F.col("n_windows")), lambda g: F.struct(F.col("row").alias("row"), g.alias("offsets")))
-    placed = matches.select(*plain, "at", values.alias("slots"), F.explode(F.concat(F.array(whole), places)).alias("place"))
-    judged = placed.groupBy(*plain, "place").agg(F.size(F.collect_set("at")).alias("n_here"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    placed = matches.select(*plain, "at", "reading", values.alias("slots"), F.explode(F.concat(F.array(whole), places)).alias("place"))
+    # An ordinary word that starts a sentence may change freely: such slots can add matches, not spoil others.
+    placed = placed.withColumn("names", F.explode(F.when(F.col("reading") == 2, F.array(F.lit(2))).otherwise(F.array(F.lit(1), F.lit(2)))))
+    judged = placed.groupBy(*plain, "place", "names").agg(F.size(F.collect_set("at")).alias("n_here"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     agree = enough("n_here") & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.asked))))
     return (judged.groupBy("key", "item").agg(*[F.max(c).alias(c) for c in plain[3:]], F.bool_or(agree).alias("slots_agree"))
             .where(enough("n_exact") | F.col("slots_agree")).select(F.col("key").alias(key), F.col("item").alias(item), "n_windows", "n_template", "n_exact", "slots_agree"))
