@@ -19,7 +19,7 @@ from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.license_texts import MIT
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
 from viewpulse.llm.quality_rules import fit_ratio, quality_rules
-from viewpulse.llm.secret_layers import find_secrets, findings, redact_secrets
+from viewpulse.llm.secret_layers import find_secrets, findings, redact, redact_secrets
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
 
@@ -110,6 +110,21 @@ def test_secrets_in_layers(odd):
     assert sorted(map(str, redact_secrets(odd).collect())) == sorted(map(str, odd.select(odd.columns).collect()))
 
 
+def test_secrets_in_wrapped_base64():
+    secret = 'token = "abcdef123456"'
+    filler = " ".join(str(i * i) for i in range(60))
+    open_one, packed = f"{filler[:50]}{secret} {filler}".encode(), gzip.compress(f"{filler} {secret}".encode())
+    for newline in ("\n", "\r\n  "):
+        for after in (" here", "\nhere"):
+            wrapped = [base64.encodebytes(p).decode().strip().replace("\n", newline) for p in (open_one, packed)]
+            # The secret is at bytes 50 to 71, which are characters 66 to 95 and go on in the second line.
+            assert (4 + 66, 4 + 95 + len(newline), "assign") in findings(f"see\n{wrapped[0]}{after}")[1]
+            assert (4, 4 + len(wrapped[1].rstrip("=")), "assign") in findings(f"see\n{wrapped[1]}{after}")[1]
+    # A word of its own below full lines does not hide what they say.
+    full = base64.b64encode((filler[:50] + secret + filler)[:114].encode()).decode()
+    assert (66, 96, "assign") in findings(f"{full[:76]}\n{full[76:]}\nzzzzzzz")[1]
+
+
 def test_licences(spark, odd):
     rows = [(1, "Copyright (c) 2020 Somebody\n" + MIT.upper().replace(",", "")), (2, "text\nReleased under the MIT Licence.\nmore\nthis work is licensed under Creative Commons Attribution-NonCommercial 4.0 International"), (3, "under no licence")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

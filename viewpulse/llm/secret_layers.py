@@ -34,6 +34,9 @@ URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_RUN = re.compile(r"(?<![!-~])[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Lines of such characters one below the other, and the lines.
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 TO_STANDARD = str.maketrans("-_", "+/")
 COMPRESSED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x\x01": zlib.decompressobj, b"x^": zlib.decompressobj, b"x\x9c": zlib.decompressobj, b"x\xda": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ\x00": lzma.LZMADecompressor}
 # A payload that unpacks to more than this is reported whole, as kind "oversize", not unpacked.
@@ -106,6 +109,35 @@ def unpacked(data: bytes) -> tuple[str | None, bool]:
     return readable(data), False
 
 
+def wrapped_runs(lines: list[tuple[int, int]]) -> Iterator[tuple[list[tuple[int, int]], list[tuple[int, int]]]]:
+    """Neighbouring lines of one length, 16 or more, each time with the shorter line below, if any."""
+    width = lambda line: line[1] - line[0]
+    at = 0
+    while at < len(lines):
+        end = at + 1
+        while end < len(lines) and width(lines[end]) == width(lines[at]):
+            end += 1
+        if width(lines[at]) >= 16:
+            yield lines[at:end], [line for line in lines[end : end + 1] if width(line) < width(lines[at])]
+        at = end
+
+
+def from_base64(lines: list[tuple[int, int]], text: str) -> tuple[str | None, Place] | None:
+    """What a run decodes to, if anything; all its lines but the last have one length."""
+    run = "".join([text[a:b] for a, b in lines]).translate(TO_STANDARD)
+    try:
+        data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+    except binascii.Error:
+        return None
+    width = lines[0][1] - lines[0][0]
+    place = lambda k: lines[k // width][0] + k % width
+    plain = readable(data)
+    if plain is not None and plain.isascii():
+        return plain, lambda a, b: (place(min(a * 4 // 3, len(run) - 1)), place(min(len(run), -(-b * 4 // 3)) - 1) + 1)
+    hidden, oversize = (plain, False) if plain is not None else unpacked(data)
+    return (hidden, lambda a, b: (lines[0][0], lines[-1][1])) if hidden is not None or oversize else None
+
+
 def inner_layers(text: str) -> Iterator[tuple[str | None, Place]]:
     """What parts of a layer decode to, with the places they came from; None marks an oversized one."""
     if "%" in text:
@@ -115,21 +147,13 @@ def inner_layers(text: str) -> Iterator[tuple[str | None, Place]]:
         for m in UNICODE_RUN.finditer(text):
             yield unescaped(m[0], m.start(), UNICODE_ESCAPES, from_unicode)
     for m in BASE64_RUN.finditer(text):
-        run = m[0].translate(TO_STANDARD)
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        plain = readable(data)
-        if plain is not None and plain.isascii():
-            start, end = m.span()
-            yield plain, lambda a, b, start=start, end=end: (start + a * 4 // 3, min(end, start + -(-b * 4 // 3)))
-        elif plain is not None:
-            yield plain, lambda a, b, span=m.span(): span
-        else:
-            hidden, oversize = unpacked(data)
-            if hidden is not None or oversize:
-                yield hidden, lambda a, b, span=m.span(): span
+        if layer := from_base64([m.span()], text):
+            yield layer
+    for block in BASE64_LINES.finditer(text):
+        for lines, last in wrapped_runs([m.span() for m in BASE64_LINE.finditer(text, *block.span())]):
+            # The shorter line below may also be a word that does not belong to the run.
+            if layer := last and from_base64(lines + last, text) or len(lines) > 1 and from_base64(lines, text):
+                yield layer
 
 
 def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
