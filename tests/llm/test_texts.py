@@ -2,7 +2,9 @@
 Credentials, licence notices and damaged texts here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import re
 import urllib.parse
@@ -125,6 +127,13 @@ def test_secrets_in_wrapped_base64():
     assert (66, 96, "assign") in findings(f"{full[:76]}\n{full[76:]}\nzzzzzzz")[1]
 
 
+def test_secrets_in_later_members_of_archives():
+    parts = [b"nothing here, ", b'token = "abcdef123456"']
+    for tools in ((gzip, gzip), (bz2, bz2), (lzma, lzma), (gzip, lzma)):
+        packed = base64.b64encode(b"".join(t.compress(p) for t, p in zip(tools, parts)) + b"\0\0 rest").decode()
+        assert [k for _, _, k in findings(f"see {packed} here")[1]] == ["assign"], tools
+
+
 def test_licences(spark, odd):
     rows = [(1, "Copyright (c) 2020 Somebody\n" + MIT.upper().replace(",", "")), (2, "text\nReleased under the MIT Licence.\nmore\nthis work is licensed under Creative Commons Attribution-NonCommercial 4.0 International"), (3, "under no licence")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

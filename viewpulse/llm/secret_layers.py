@@ -91,17 +91,36 @@ def readable(data: bytes) -> str | None:
     return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
 
 
+def tool_for(data: bytes) -> Callable | None:
+    return next((tool for magic, tool in COMPRESSED.items() if data.startswith(magic)), None)
+
+
+def all_members(data: bytes) -> bytes:
+    """What archives written one after the other unpack to, up to one byte over the limit. Other bytes
+    may follow them."""
+    out = b""
+    while len(out) <= MAX_LAYER_BYTES and (tool := tool_for(data)):
+        reader = tool()
+        try:
+            out += reader.decompress(data, MAX_LAYER_BYTES + 1 - len(out))
+        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+            if not out:
+                raise
+            break
+        data = reader.unused_data.lstrip(b"\0")
+    return out
+
+
 def unpacked(data: bytes) -> tuple[str | None, bool]:
     """The text of a compressed payload, however often it is compressed, and whether it is too large."""
     seen = set()
-    while tool := next((t for magic, t in COMPRESSED.items() if data.startswith(magic)), None):
+    while tool_for(data):
         digest = blake2b(data, digest_size=16).digest()
         if digest in seen:  # an archive that contains itself
             return None, False
         seen.add(digest)
         try:
-            reader = tool()
-            data = reader.decompress(data, MAX_LAYER_BYTES + 1)
+            data = all_members(data)
         except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
             return None, False
         if len(data) > MAX_LAYER_BYTES:
