@@ -96,6 +96,16 @@ def test_quality_counts_and_verdicts(spark, odd):
     assert set(fit_ratio(corpus, F.lit(False))) == {0.0}
 
 
+def test_junk_anywhere_in_words_counts(spark):
+    clean = "the quick brown fox jumps over a lazy dog while seven small birds watch from their old wooden fence and sing about spring"
+    forms = ["{}", "&&&{}", "t&&&{}", "{}&&&"]
+    rows = [(i, " ".join(form.format(w) for w in clean.split())) for i, form in enumerate(forms)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    corpus = docs.unionByName(spark.createDataFrame(rows * 20, docs.schema))
+    judged = quality_rules(docs, fit_ratio(corpus, F.col("doc_id") == 0)).collect()
+    assert {r.doc_id for r in judged if r.kept} == {0}
+
+
 def test_secrets_in_layers(odd):
     secret = 'token = "abcdef123456"'
     once = base64.b64encode(secret.encode()).decode()
