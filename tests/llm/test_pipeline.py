@@ -48,7 +48,8 @@ def test_stages_drop_what_they_should(spark, tables):
 
 
 OPERATORS = [jobs.repeated_text_removal, jobs.near_duplicate_groups, jobs.document_languages, jobs.site_quality, jobs.piece_encoding,
-             jobs.document_token_counts, jobs.leaked_benchmark_items, jobs.document_licenses, jobs.document_quality, jobs.document_secrets]
+             jobs.document_token_counts, jobs.leaked_benchmark_items, jobs.document_licenses, jobs.document_quality, jobs.document_secrets,
+             jobs.stored_token_ids, jobs.fill_in_middle_examples]
 
 
 def test_empty_tables_give_empty_results(spark, tables):

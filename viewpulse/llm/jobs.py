@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.broadcast import broadcast_if_small
 from viewpulse.llm.decontamination import benchmark_leaks
+from viewpulse.llm.fill_in_middle import fill_in_middle, restored_text
 from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
@@ -19,7 +20,8 @@ from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
-from viewpulse.session import shared_dir
+from viewpulse.llm.token_files import file_index, read_ids, token_ids, write_token_files
+from viewpulse.session import shared_dir, work_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -124,3 +126,19 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     left = without_repeats(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents, each with an end token, to files, and read them back: the
+    place, length and checksum of every document's ids."""
+    folder, vocabulary = work_dir(spark, "token-files"), tokenizer_file("word_bpe_49k.json")
+    write_token_files(table(spark, tables_dir, "documents"), folder, lambda text: token_ids(text, vocabulary, end=2))
+    return read_ids(file_index(spark, folder)).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, and digests of the example and of the
+    text restored from it."""
+    made = table(spark, tables_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("example")).select("doc_id", "example.*")
+    restored = restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
