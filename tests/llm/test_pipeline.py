@@ -49,7 +49,7 @@ def test_stages_drop_what_they_should(spark, tables):
 
 OPERATORS = [jobs.repeated_text_removal, jobs.near_duplicate_groups, jobs.document_languages, jobs.site_quality, jobs.piece_encoding,
              jobs.document_token_counts, jobs.leaked_benchmark_items, jobs.document_licenses, jobs.document_quality, jobs.document_secrets,
-             jobs.stored_token_ids, jobs.fill_in_middle_examples]
+             jobs.stored_token_ids, jobs.fill_in_middle_examples, jobs.benchmark_search]
 
 
 def test_empty_tables_give_empty_results(spark, tables):
@@ -62,4 +62,4 @@ def test_nulls_in_every_column(spark, tables):
     where = tables([(1, CLEAN), (1, CLEAN), (None, OTHER), (None, None), (5, "")])
     for job in OPERATORS:
         rows = job(spark, where).count()
-        assert rows == 6 or job in (jobs.leaked_benchmark_items, jobs.document_licenses), (job, rows)
+        assert rows == 6 or job in (jobs.leaked_benchmark_items, jobs.document_licenses, jobs.benchmark_search), (job, rows)

@@ -15,6 +15,7 @@ from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
 from viewpulse.llm.quality_rules import fit_ratio, quality_rules
+from viewpulse.llm.ranked_search import ranked_search
 from viewpulse.llm.repeated_spans import without_repeats
 from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
@@ -142,3 +143,8 @@ def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = table(spark, tables_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("example")).select("doc_id", "example.*")
     restored = restored_text(F.col("output"), F.col("form"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
