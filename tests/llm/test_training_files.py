@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from viewpulse.llm.fill_in_middle import fill_in_middle, restored_text
-from viewpulse.llm.token_files import file_index, read_ids, token_ids, write_token_files
+from viewpulse.llm.token_files import file_index, read_ids, text_encoder, write_token_files
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "Ünï-cödé ² ³. ١٢", "é ΑΣ ΑΣ.", "日本語 text", "\x00\x1c\x7f", "𐍈🙂", "<s> <|endoftext|>x<|ENDOFTEXT|>", "it's I'LL we'd", "\r\n\tx y　z",
          "word, " * 3000, "x" * 3000, "same text", "same text", "with <S> inside", "a<", "S>b <P", "<P><M>"]
@@ -32,7 +32,7 @@ def vocabulary():
 @pytest.fixture
 def files(spark, documents, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files
-    write_token_files(documents, scratch, lambda text: token_ids(text, vocabulary(), end=2))
+    write_token_files(documents, scratch, text_encoder(vocabulary(), end=2))
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return scratch
 
@@ -77,7 +77,7 @@ def test_only_requested_documents_are_read(spark, files):
 
 
 def test_no_documents_give_no_files(spark, documents, scratch):
-    write_token_files(documents.limit(0), scratch, lambda text: token_ids(text, vocabulary()))
+    write_token_files(documents.limit(0), scratch, text_encoder(vocabulary()))
     assert read_ids(file_index(spark, scratch)).count() == 0
 
 

@@ -21,7 +21,7 @@ from viewpulse.llm.secret_layers import find_secrets
 from viewpulse.llm.simhash import near_duplicates
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
-from viewpulse.llm.token_files import file_index, read_ids, token_ids, write_token_files
+from viewpulse.llm.token_files import file_index, read_ids, text_encoder, write_token_files
 from viewpulse.session import shared_dir, work_dir
 
 
@@ -132,8 +132,8 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents, each with an end token, to files, and read them back: the
     place, length and checksum of every document's ids."""
-    folder, vocabulary = work_dir(spark, "token-files"), tokenizer_file("word_bpe_49k.json")
-    write_token_files(table(spark, tables_dir, "documents"), folder, lambda text: token_ids(text, vocabulary, end=2))
+    folder = work_dir(spark, "token-files")
+    write_token_files(table(spark, tables_dir, "documents"), folder, text_encoder(tokenizer_file("word_bpe_49k.json"), end=2))
     return read_ids(file_index(spark, folder)).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -26,7 +27,7 @@ import pyarrow.fs
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
@@ -35,7 +36,7 @@ from viewpulse.llm.texts import text_slices
 from viewpulse.llm.token_counts import PRE_TOKEN, UNUSUAL, spelled
 
 # Characters of words remembered by one Python worker; the memory starts again when it is full.
-REMEMBERED_CHARACTERS = 2_000_000
+REMEMBERED_CHARACTERS = 3_000_000
 SKIPPABLE = 0x184D2A5E  # magic number of the seek table's frame; the keys have one of their own
 KEYS = 0x184D2A5D
 SEEKABLE = 0x8F92EAB1  # last four bytes of a file
@@ -45,67 +46,69 @@ FOOTER = struct.Struct("<IBI")
 READ_BYTES = 8 << 20  # neighbouring frames are read together up to this size
 
 
-class WordEncoder:
-    """Ids under a lower-casing word vocabulary. Each word is encoded once and then remembered."""
+class KnownWords(dict[str, bytes]):
+    """Ids of words under a lower-casing vocabulary, encoded when they are first looked up."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
         self.characters = 0
 
-    def word(self, word: str) -> bytes:
-        tokenize = self.tokenizer.model.tokenize
-        return np.array([t.id for p in PRE_TOKEN.findall(word) for t in tokenize(spelled(p))], "<u4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        parts = PRE_TOKEN.findall(word)
+        if len(parts) == 1:
+            # Printable ASCII characters are spelled as they are.
+            ids = array("I", [t.id for t in self.tokenize(word if word.isascii() and word.isprintable() else spelled(word))]).tobytes()
+        else:
+            ids = b"".join(map(self.__getitem__, parts))
+        self[word] = ids
+        self.characters += len(word)
+        return ids
 
-    def encode(self, text: str) -> bytes:
-        if "<|" in text or (not text.isascii() and UNUSUAL.search(text)) or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.lower().split()
-        if missing := set(words).difference(self.known):
-            if self.characters > REMEMBERED_CHARACTERS:
-                self.known, self.characters, missing = {}, 0, set(words)
-            self.known.update((w, self.word(w)) for w in missing)
-            self.characters += sum(map(len, missing))
-        return b"".join(map(self.known.__getitem__, words))
+    def text(self, text: str) -> bytes:
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def word_encoder(definition: str, end: int | None) -> Callable[[str], bytes]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    words, last = KnownWords(tokenizer), b"" if end is None else struct.pack("<I", end)
 
+    def encode(text: str) -> bytes:
+        # Most texts are ASCII, where only separators are unusual.
+        if "<|" in text or (any(c in text for c in "\x1c\x1d\x1e\x1f") if text.isascii() else UNUSUAL.search(text)):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + last
+        return words.text(text) + last
 
-def token_ids(text: Column, tokenizer_file: str, end: int | None = None) -> Column:
-    """Ids of ``text`` as little-endian unsigned 32-bit integers, without begin or added tokens, and with
-    ``end`` after them if given. A null text is empty. The Spark driver alone reads the file."""
-    definition = Path(tokenizer_file).read_text()
-    last = b"" if end is None else struct.pack("<I", end)
+    return encode
 
-    @F.arrow_udf("binary")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(definition)
-        for column in columns:
-            for texts in text_slices(column):
-                yield pa.array([encoder.encode(t or "") + last for t in texts], pa.binary())
 
-    return encode(text)
+def text_encoder(tokenizer_file: str, end: int | None = None) -> Callable[[], Callable[[str], bytes]]:
+    """Makes, once in each task, a function from a text to its ids as little-endian unsigned 32-bit integers,
+    without begin or added tokens, and with ``end`` after them if given. The Spark driver alone reads the file."""
+    return partial(word_encoder, Path(tokenizer_file).read_text(), end)
 
 
 def skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def write_frames(batches: Iterator[pa.RecordBatch], out: pa.NativeFile) -> tuple[int, int]:
-    """Write (key, ids) rows as one file; returns the numbers of documents and ids."""
+def write_frames(batches: Iterator[pa.RecordBatch], encode: Callable[[str], bytes], out: pa.NativeFile) -> tuple[int, int]:
+    """Write (key, text) rows as one file; returns the numbers of documents and ids."""
     pack = zstandard.ZstdCompressor(write_checksum=True).compress
     entries, keys = [], []
     for batch in batches:
-        frames = [(pack(ids), len(ids)) for ids in batch.column(1).to_pylist()]
-        out.write(b"".join([frame for frame, _ in frames]))
-        # A frame ends with the checksum of its content.
-        entries.append(np.array([(len(f), size, int.from_bytes(f[-4:], "little")) for f, size in frames], ENTRY))
         keys.append(batch.select([0]))
+        for texts in text_slices(batch.column(1)):
+            ids = [encode(t or "") for t in texts]
+            frames = [pack(i) for i in ids]
+            out.write(b"".join(frames))
+            # A frame ends with the checksum of its content.
+            entries.append(np.array([(len(f), len(i), int.from_bytes(f[-4:], "little")) for f, i in zip(frames, ids)], ENTRY))
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, keys[0].schema) as writer:
         for part in keys:
@@ -116,29 +119,29 @@ def write_frames(batches: Iterator[pa.RecordBatch], out: pa.NativeFile) -> tuple
     return len(table), int(table["size"].sum(dtype="u8")) // 4
 
 
-def write_token_files(documents: DataFrame, folder: str, ids: Callable[[Column], Column], key: str = "doc_id", text: str = "text") -> None:
-    """Encode every text with ``ids`` and write all documents in ascending order of their keys.
+def write_token_files(documents: DataFrame, folder: str, encoder: Callable[[], Callable[[str], bytes]], key: str = "doc_id", text: str = "text") -> None:
+    """Encode every text and write all documents in ascending order of their keys.
 
-    ``folder`` must be new and on storage that all executors reach through pyarrow (a path or URI). Null
-    keys come first, and rows with equal keys follow the hash of their texts. Many such rows are dealt
-    over several files. Texts are sorted before they are encoded, so each is encoded once.
+    ``folder`` must be new and on storage that all executors reach through pyarrow (a path or URI). A null
+    text is empty. Null keys come first, and rows with equal keys follow the hash of their texts; many such
+    rows are dealt over several files.
     """
     order = ["key", "tie", "row"]
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"), F.monotonically_increasing_id().alias("row"))
-    encoded = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("key", ids(F.col("text")).alias("ids"))
+    texts = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = (b for b in batches if b.num_rows)
+        filled = filter(len, batches)
         if (first := next(filled, None)) is None:
             return
         name = f"{uuid.uuid4().hex}.ids.zst"
         store, path = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-            n_documents, n_ids = write_frames(chain([first], filled), out)
+            n_documents, n_ids = write_frames(chain([first], filled), encoder(), out)
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "name": name, "n_documents": n_documents, "n_ids": n_ids}])
 
-    encoded.mapInArrow(write, "part bigint, name string, n_documents bigint, n_ids bigint").write.parquet(f"{folder}/files.parquet")
+    texts.mapInArrow(write, "part bigint, name string, n_documents bigint, n_ids bigint").write.parquet(f"{folder}/files.parquet")
 
 
 def file_index(spark: SparkSession, folder: str, key_type: str = "bigint") -> DataFrame:
