@@ -68,6 +68,7 @@ def test_only_exact_objects_are_decoded(spark):
     cases = [(good, None), (f" {good}\n", None), (time % '"2025-02-01T11:00:00.000+01:00"', None),
              (good + " x", "not_object"), (good + good, "not_object"), (f"{good},{good}", "not_object"), (good.replace('"', "'"), "not_object"),
              (good[:-5], "not_object"), (b"\xff" + good.encode(), "not_object"), (good.encode().replace(b'"1"', b'"\xff"'), "not_object"),
+             (good + "] x", "not_object"), (good + "],[{}", "not_object"), (good + ',{"end": 1}] x', "not_object"), ("5", "not_object"), ('"a"', "not_object"), (good + "}", "not_object"),
              ("null", "not_object"), ("[]", "not_object"), ("", "not_object"), (None, "not_object"), ("{}", "missing_key"),
              (time % '"2025-02-01T10:00:00"', "missing_key"), (time % '"2025-02-01"', "missing_key"), (time % "1738404000", "missing_key")]
     rows = [(0, i, v.encode() if isinstance(v, str) else v) for i, (v, _) in enumerate(cases)]
@@ -76,3 +77,14 @@ def test_only_exact_objects_are_decoded(spark):
         got = {r.offset: r for r in decode_messages(raw, keep=("offset",), keys_only=keys_only).collect()}
         assert [got[i].reason for i in range(len(cases))] == [reason for _, reason in cases]
         assert {str(got[i].snapshot.crawl_time) for i in range(3)} == {"2025-02-01 10:00:00"} or keys_only
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    """Numbers that a parser would write in another way, made up for the test."""
+    numbers = ["1.50", "7.10", "12345678901234567890", "-0", "1E5", "0", "3"]
+    rows = [(f'{{"stream_id" : {n}, "delay_settings": {n} , "game_name": "\\"language\\": 1.50, 2", "current_view": 3, "crawl_time": "2025-02-01T10:00:00Z"}}',) for n in numbers]
+    found = spark.createDataFrame(rows, "text string").select(decode_snapshot("text").alias("s")).select("s.*").collect()
+    assert [(r.stream_id, r.delay_settings) for r in found] == [(n, n) for n in numbers]
+    assert {(r.game_name, r.current_view) for r in found} == {('"language": 1.50, 2', 3)}
+    damaged = spark.createDataFrame([('{"stream_id": 01, "crawl_time": "2025-02-01T10:00:00Z"}',), ('{"stream_id": 1.}',)], "text string")
+    assert damaged.select(decode_snapshot("text").alias("s")).where("s is not null").count() == 0

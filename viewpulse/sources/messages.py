@@ -54,7 +54,7 @@ def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     schema = KEY_SCHEMA if keys_only else SNAPSHOT_SCHEMA
     parsed = text.withColumn("snapshot", decode_snapshot(F.col("text"), schema))
     parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
-    decoded = (parsed.withColumn("reason", message_status(F.col("text"), F.col("snapshot"))))
+    decoded = (parsed.withColumn("reason", message_status(F.col("snapshot"))))
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
