@@ -5,6 +5,7 @@ import base64
 import bz2
 import gzip
 import lzma
+import math
 import os
 import re
 import urllib.parse
@@ -12,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -20,7 +22,7 @@ from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.license_texts import MIT
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
-from viewpulse.llm.quality_rules import fit_ratio, quality_rules
+from viewpulse.llm.quality_rules import BUCKETS, fit_ratio, quality_rules
 from viewpulse.llm.secret_layers import find_secrets, findings, redact, redact_secrets
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
@@ -96,6 +98,32 @@ def test_quality_counts_and_verdicts(spark, odd):
     assert set(fit_ratio(corpus, F.lit(False))) == {0.0}
 
 
+def plain_grams(text):
+    """Hash buckets of the words and of neighbouring words of a text."""
+    hashes = [xxhash.xxh64_digest(w.encode(), seed=42)[::-1] for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    number = lambda h: int.from_bytes(h, "little")
+    grams = [number(h) for h in hashes]
+    for a, b in zip(hashes, [*hashes[1:], None]):
+        first = xxhash.xxh64_intdigest(a, seed=42)
+        grams.append(xxhash.xxh64_intdigest(b, seed=first) if b else first)
+    return [(g - (1 << 64) if g >> 63 else g) % BUCKETS for g in grams]
+
+
+def test_likeness_equals_a_plain_version(spark, odd):
+    good = odd["doc_id"] % 2 == 0
+    judged = {r.doc_id: r.likeness for r in quality_rules(odd, fit_ratio(odd, good)).collect()}
+    every, trusted = Counter(), Counter()
+    for i, text in enumerate(ODD_TEXTS):
+        every.update(plain_grams(text))
+        if i % 2 == 0:
+            trusted.update(plain_grams(text))
+    log_share = lambda counts, g: math.log((counts[g] + 0.5) / (counts.total() + 0.5 * BUCKETS))
+    for key, likeness in judged.items():
+        grams = plain_grams(ODD_TEXTS[3 if key is None else key])
+        expected = sum(log_share(trusted, g) - log_share(every, g) for g in grams) / max(len(grams), 1)
+        assert likeness == pytest.approx(expected, abs=1e-3), key
+
+
 def test_junk_anywhere_in_words_counts(spark):
     clean = "the quick brown fox jumps over a lazy dog while seven small birds watch from their old wooden fence and sing about spring"
     forms = ["{}", "&&&{}", "t&&&{}", "{}&&&"]

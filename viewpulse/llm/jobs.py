@@ -89,10 +89,12 @@ def with_trust(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
     """Documents with ``trusted``: whether they are labelled as good. The labelled keys are broadcast
     only when few; otherwise texts are shuffled to them."""
     good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    return documents.select("doc_id", "text").join(broadcast_if_small(good, 20_000_000), "doc_id", "left")
+    return documents.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
 
 
 def judged_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Counts and verdict of each of ``documents``, compared with those among them that are labelled as
+    good. Null and empty texts fail; repeated rows are judged each."""
     return quality_rules(documents, fit_ratio(with_trust(spark, documents, tables_dir), F.col("trusted")))
 
 
@@ -119,7 +121,7 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     documents = table(spark, tables_dir, "documents")
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    model = fit_evidence(documents.select("doc_id", "text").join(broadcast_if_small(labels, 20_000_000), "doc_id"))
+    model = fit_evidence(documents.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
     return classify_quality(documents, model, host="source", path="lang")
 
 

@@ -1,21 +1,22 @@
 """Quality rules in built-in functions: shape counts, repetition, and likeness to trusted text.
 
-Likeness is a log-likelihood ratio. Every three neighbouring characters are a hashed
-n-gram, also across the space between two words; two multinomials over these, one of trusted texts
-and one of the whole corpus, give each bucket a log ratio, and a document's score is their mean. Long and short texts are thus held to
-the same threshold, and the same text always gets the same verdict.
+Likeness is a log-likelihood ratio. Every word, and every word with the one after it, is a hashed
+n-gram; two multinomials over these, one of trusted texts and one of the whole corpus, give each
+bucket a log ratio, and a document's score is their mean. Long and short texts are thus held to the
+same threshold, and the same text always gets the same verdict.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = r"[\x09-\x0D\x20]+"
 SYMBOLS = r"[^#*$%&|<>]+"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 WINDOW = 8  # words
 
 
@@ -25,18 +26,14 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
 
 
-def in_place(words: Column) -> Column:
-    """Each word with the space before it, the one after it and the next word's first character."""
-    after = lambda i: F.coalesce(F.substring(F.get(words, i + 1), 1, 1), F.lit(""))
-    return F.transform(words, lambda w, i: F.concat(F.lit(" "), w, F.lit(" "), after(i)))
-
-
-def grams_of(word: Column) -> Column:
-    return F.regexp_extract_all(word, F.lit(r"(?s)(?=(...))"), F.lit(1))
+def grams_of(hashes: Column, gram: Callable[[Column, Column], Column]) -> Column:
+    """``gram(word, pair)`` for the hash of every word and the hash of it with the next word; the last
+    word is paired with the end of the text."""
+    return F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: gram(a, F.xxhash64(a, b)))
 
 
 def bucket_of(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
+    return F.pmod(gram, F.lit(BUCKETS)).cast("int")
 
 
 def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing: float = 0.5) -> list[float]:
@@ -45,9 +42,10 @@ def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing:
     Counts cover every n-gram of every text; only their sums, one row per bucket, reach the Spark
     driver. Without any trusted text all ratios are 0, which keeps every document.
     """
-    split = staged(corpus, F.coalesce(trusted, F.lit(False)).alias("trusted"), words_of(F.col(text)).alias("words"))
-    grams = split.select("trusted", F.explode(in_place(F.col("words"))).alias("word")).select("trusted", F.explode(grams_of(F.col("word"))).alias("gram")).select("trusted", bucket_of(F.col("gram")).alias("bucket"))
-    sums = {r.bucket: r for r in grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("trusted").alias("good")).collect()}
+    hashed = staged(corpus, F.coalesce(trusted, F.lit(False)).alias("trusted"), F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
+    grams = hashed.select("trusted", F.explode(grams_of(F.col("hashes"), lambda word, pair: F.array(bucket_of(word), bucket_of(pair)))).alias("buckets"))
+    buckets = grams.select("trusted", F.explode("buckets").alias("bucket"))
+    sums = {r.bucket: r for r in buckets.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("trusted").alias("good")).collect()}
     total, good = (sum(r[k] for r in sums.values()) for k in ("all", "good"))
     if not good:
         return [0.0] * BUCKETS
@@ -70,7 +68,7 @@ def repeated_words(pairs: Column) -> Column:
     return F.when(F.size(pairs) > 0, F.aggregate(F.array_sort(starts), none, covered, lambda a: a.n)).otherwise(0)
 
 
-def quality_rules(documents: DataFrame, ratios: list[float], key: str = "doc_id", text: str = "text", min_words: int = 20, max_repeated_percent: int = 30, threshold: float = -0.5) -> DataFrame:
+def quality_rules(documents: DataFrame, ratios: list[float], key: str = "doc_id", text: str = "text", min_words: int = 20, max_repeated_percent: int = 30, threshold: float = -0.1) -> DataFrame:
     """Judge every document; one row for each, in which other columns of the input do not appear.
 
     Returns the key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ``base_failed``
@@ -80,19 +78,17 @@ def quality_rules(documents: DataFrame, ratios: list[float], key: str = "doc_id"
     weights = F.split(F.lit(",".join(f"{r:.5g}" for r in ratios)), ",").cast("array<double>")
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != "")
     split = staged(documents, F.col(key).alias("key"), words_of(F.col(text)).alias("words"), lines.alias("lines"), F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SYMBOLS, "")).alias("n_symbols"))
-    none = F.struct(F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("n"))
-    add = lambda a, b: F.struct((a.total + b.total).alias("total"), (a.n + b.n).alias("n"))
-    score = lambda word: F.aggregate(grams_of(word), none, lambda a, g: F.struct((a.total + F.get(weights, bucket_of(g))).alias("total"), (a.n + 1).alias("n")))
     hashed = staged(split, "key", "n_symbols", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-                    F.aggregate(F.transform(in_place(F.col("words")), score), none, add).alias("likeness"))
+                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    weight = lambda gram: F.get(weights, bucket_of(gram))
+    total = F.aggregate(grams_of(F.col("hashes"), lambda word, pair: weight(word) + weight(pair)), F.lit(0.0), lambda a, b: a + b)
     first = F.slice("hashes", 1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)))
-    plain = ["key", "n_symbols", "n_words", "word_chars", "n_dup_lines", "likeness"]
-    windows = staged(hashed, *plain, F.transform(first, lambda _, i: F.xxhash64(F.slice("hashes", i + 1, WINDOW))).alias("windows"))
+    plain = ["key", "n_symbols", "n_words", "word_chars", "n_dup_lines"]
+    windows = staged(hashed, *plain, F.coalesce(F.try_divide(total, 2 * F.col("n_words")), F.lit(0.0)).alias("likeness"), F.transform(first, lambda _, i: F.xxhash64(F.slice("hashes", i + 1, WINDOW))).alias("windows"))
+    plain.append("likeness")
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     pairs = staged(windows, *plain, F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed).otherwise(F.array().cast("array<struct<h: bigint, i: int>>")).alias("pairs"))
     counted = pairs.select(*plain, repeated_words(F.col("pairs")).alias("n_repeat_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    mean = F.coalesce(F.try_divide("likeness.total", "likeness.n"), F.lit(0.0))
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return counted.select(F.col("key").alias(key), *[F.col(c).cast("long").alias(c) for c in numbers], failed.alias("base_failed"), mean.alias("likeness"), (~failed & (mean >= threshold)).alias("kept"))
+    return counted.select(F.col("key").alias(key), *[F.col(c).cast("long").alias(c) for c in numbers], failed.alias("base_failed"), "likeness", (~failed & (F.col("likeness") >= threshold)).alias("kept"))
