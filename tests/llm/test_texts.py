@@ -8,12 +8,16 @@ import lzma
 import math
 import os
 import re
+import resource
 import urllib.parse
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -172,6 +176,42 @@ def test_secrets_in_later_members_of_archives():
         assert [k for _, _, k in findings(f"see {packed} here")[1]] == ["assign"], tools
 
 
+def test_secrets_in_deep_layers():
+    assert (4, 4 + 10001 + 24, "assign") in findings(f"see {'%' + '25' * 5000}70assword=hunter2hunter2 x")[1]
+    packed = b'token = "abcdef123456"'
+    for _ in range(1500):
+        packed = zlib.compress(packed, 0)
+    assert [k for _, _, k in findings(base64.b64encode(packed).decode())[1]] == ["assign"]
+
+
+def test_secrets_behind_large_payloads():
+    tool = zlib.compressobj(9, zlib.DEFLATED, 31)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    packed = b"".join([*(tool.compress(b"nothing to see here\n" * 50_000) for _ in range(100)), tool.compress(b'token = "abcdef123456"'), tool.flush()])
+    hidden = base64.b64encode(gzip.compress(packed)).decode()
+    assert findings(f"see {hidden} here")[1] == [(4, 4 + len(hidden.rstrip("=")), "assign")]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 150_000  # kB, for 100 MB of text
+
+
+def plain_spans(text):
+    """Secrets written openly, found without the search's shortcuts."""
+    found = []
+    for m in re.finditer(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A):
+        found += [(m.start(), 0, m.end(), "assign")] * (len(m[1]) >= 6)
+    found += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return [(a, b, kind) for a, _, b, kind in sorted(found)]
+
+
+@given(st.lists(st.sampled_from(["password", "Secret", "api_key", "=", ":", " ", '"', "abc", "0123456789ab", "AKIA", "ABCDEFGH12", "ſ", "é", "\n", "%41", "\\u0041", "x"]), max_size=30))
+@settings(max_examples=400, deadline=None)
+def test_open_secrets_equal_a_plain_version(parts):
+    text = "".join(parts)
+    plain, decoded = findings(text)
+    assert plain == plain_spans(text)
+    assert all(0 <= a < b <= len(text) for a, b, _ in decoded)
+
+
 def test_licences(spark, odd):
     rows = [(1, "Copyright (c) 2020 Somebody\n" + MIT.upper().replace(",", "")), (2, "text\nReleased under the MIT Licence.\nmore\nthis work is licensed under Creative Commons Attribution-NonCommercial 4.0 International"), (3, "under no licence")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

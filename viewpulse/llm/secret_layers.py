@@ -11,12 +11,15 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +42,35 @@ BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 TO_STANDARD = str.maketrans("-_", "+/")
 COMPRESSED = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"x\x01": zlib.decompressobj, b"x^": zlib.decompressobj, b"x\x9c": zlib.decompressobj, b"x\xda": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ\x00": lzma.LZMADecompressor}
-# A payload that unpacks to more than this is reported whole, as kind "oversize", not unpacked.
-MAX_LAYER_BYTES = 32_000_000
+CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+CHUNK = 1 << 20  # bytes unpacked at a time
+PIECE = 8_000_000  # characters of a payload scanned at a time
+OVERLAP = 100_000  # characters that neighbouring pieces share
+# What a payload unpacks to beyond this is reported as kind "oversize" and not scanned: archives of a few
+# bytes can unpack to more than any cluster could read.
+MAX_PAYLOAD = 4 << 30
 
-Place = Callable[[int, int], tuple[int, int]]  # maps characters of a layer to the original text
 Finding = tuple[int, int, str]  # start, end (exclusive), kind
+Layer = str | Iterator[str | None]  # a text, or the pieces of one that is unpacked while it is read
+
+
+class Places:
+    """Where each character of a layer starts and ends in the original text. A single pair holds for all."""
+
+    def __init__(self, starts: np.ndarray, ends: np.ndarray):
+        self.starts, self.ends = starts, ends
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        return int(self.starts[min(start, len(self.starts) - 1)]), int(self.ends[min(end, len(self.ends)) - 1])
+
+    def of(self, inner: Places) -> Places:
+        """The places of an inner layer, whose own are given within this one."""
+        last = len(self.starts) - 1
+        return Places(self.starts[np.minimum(inner.starts, last)], self.ends[np.minimum(inner.ends - 1, last)]) if last else self
+
+
+def one_place(start: int, end: int) -> Places:
+    return Places(np.array([start], "i4"), np.array([end], "i4"))
 
 
 def plain_findings(text: str) -> list[Finding]:
@@ -56,20 +83,17 @@ def plain_findings(text: str) -> list[Finding]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
-def unescaped(text: str, start: int, escapes: re.Pattern[str], decode: Callable[[str], str]) -> tuple[str, Place]:
+def unescaped(text: str, start: int, escapes: re.Pattern[str], decode: Callable[[str], str]) -> tuple[str, Places]:
     """A run with its escapes decoded; ``start`` is where it begins in its layer."""
-    out, starts, at = [], [], 0
+    out, bounds, at = [], [], 0
     for m in escapes.finditer(text):
-        out += text[at : m.start()]
-        starts += range(start + at, start + m.start())
         decoded = decode(m[0])
-        out += decoded
+        out += [text[at : m.start()], decoded]
         # Spread the decoded characters evenly over the escapes that made them.
-        starts += [start + m.start() + k * (m.end() - m.start()) // len(decoded) for k in range(len(decoded))]
+        bounds += [np.arange(at, m.start()), m.start() + np.arange(len(decoded)) * len(m[0]) // len(decoded)]
         at = m.end()
-    out += text[at:]
-    starts += range(start + at, start + len(text) + 1)
-    return "".join(out), lambda a, b: (starts[a], starts[b])
+    bounds = np.concatenate([*bounds, np.arange(at, len(text) + 1)]) + start
+    return "".join([*out, text[at:]]), Places(bounds[:-1].astype("i4"), bounds[1:].astype("i4"))
 
 
 def from_url(escapes: str) -> str:
@@ -88,44 +112,79 @@ def readable(data: bytes) -> str | None:
         text = data.decode()
     except UnicodeDecodeError:
         return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
+    return text if text and not CONTROL.search(text) else None
 
 
 def tool_for(data: bytes) -> Callable | None:
     return next((tool for magic, tool in COMPRESSED.items() if data.startswith(magic)), None)
 
 
-def all_members(data: bytes) -> bytes:
-    """What archives written one after the other unpack to, up to one byte over the limit. Other bytes
-    may follow them."""
-    out = b""
-    while len(out) <= MAX_LAYER_BYTES and (tool := tool_for(data)):
+def members(source: Iterator[bytes]) -> Iterator[bytes]:
+    """What archives written one after the other unpack to, in chunks. Other bytes may follow them; a
+    damaged archive ends where the damage is."""
+    data = b""
+    while True:
+        while len(data) < 6 and (more := next(source, b"")):
+            data = (data + more).lstrip(b"\0")
+        if not (tool := tool_for(data)):
+            return
         reader = tool()
-        try:
-            out += reader.decompress(data, MAX_LAYER_BYTES + 1 - len(out))
-        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-            if not out:
-                raise
-            break
+        while not reader.eof:
+            try:
+                out = reader.decompress(data, CHUNK)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+                return
+            data = getattr(reader, "unconsumed_tail", b"")
+            if out:
+                yield out
+            if not data and len(out) < CHUNK and getattr(reader, "needs_input", True) and not reader.eof:
+                if not (data := next(source, b"")):
+                    return
         data = reader.unused_data.lstrip(b"\0")
-    return out
 
 
-def unpacked(data: bytes) -> tuple[str | None, bool]:
-    """The text of a compressed payload, however often it is compressed, and whether it is too large."""
-    seen = set()
-    while tool_for(data):
-        digest = blake2b(data, digest_size=16).digest()
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of a compressed payload, however often it is compressed, in chunks."""
+    chunks, seen, streams = iter([data]), set(), 0
+    while True:
+        first = b""
+        while len(first) < CHUNK and (more := next(chunks, b"")):
+            first += more
+        if not tool_for(first):
+            return chain([first], chunks) if seen else iter(())
+        digest = blake2b(first, digest_size=16).digest()
         if digest in seen:  # an archive that contains itself
-            return None, False
+            return iter(())
         seen.add(digest)
-        try:
-            data = all_members(data)
-        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-            return None, False
-        if len(data) > MAX_LAYER_BYTES:
-            return None, True
-    return readable(data), False
+        # Small contents are held as a whole, and so is one of a hundred large ones: readers that feed
+        # each other stay few.
+        if (more := next(chunks, b"")) and (streams := streams + 1) % 100 == 0:
+            more = b"".join([more, *chunks])
+        chunks = members(chain([first, more], chunks) if more else iter([first]))
+
+
+def payload_texts(data: bytes) -> Iterator[str | None]:
+    """The text that a compressed payload unpacks to, in overlapping pieces, as far as it is text. None
+    ends one that is too large."""
+    decoder, piece, size, new = codecs.getincrementaldecoder("utf-8")(), "", 0, 0
+    try:
+        for chunk in unpacked(data):
+            text = decoder.decode(chunk)
+            if CONTROL.search(text):
+                break
+            piece, size, new = piece + text, size + len(chunk), new + len(text)
+            if new >= PIECE:
+                yield piece
+                piece, new = piece[-OVERLAP:], 0
+            if size > MAX_PAYLOAD:
+                yield None
+                return
+        else:
+            decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        pass
+    if new:
+        yield piece
 
 
 def wrapped_runs(lines: list[tuple[int, int]]) -> Iterator[tuple[list[tuple[int, int]], list[tuple[int, int]]]]:
@@ -141,24 +200,28 @@ def wrapped_runs(lines: list[tuple[int, int]]) -> Iterator[tuple[list[tuple[int,
         at = end
 
 
-def from_base64(lines: list[tuple[int, int]], text: str) -> tuple[str | None, Place] | None:
+def from_base64(lines: list[tuple[int, int]], text: str) -> tuple[Layer, Places] | None:
     """What a run decodes to, if anything; all its lines but the last have one length."""
     run = "".join([text[a:b] for a, b in lines]).translate(TO_STANDARD)
     try:
         data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
     except binascii.Error:
         return None
-    width = lines[0][1] - lines[0][0]
-    place = lambda k: lines[k // width][0] + k % width
-    plain = readable(data)
-    if plain is not None and plain.isascii():
-        return plain, lambda a, b: (place(min(a * 4 // 3, len(run) - 1)), place(min(len(run), -(-b * 4 // 3)) - 1) + 1)
-    hidden, oversize = (plain, False) if plain is not None else unpacked(data)
-    return (hidden, lambda a, b: (lines[0][0], lines[-1][1])) if hidden is not None or oversize else None
+    whole = one_place(lines[0][0], lines[-1][1])
+    if tool_for(data):
+        return payload_texts(data), whole
+    if (plain := readable(data)) is None:
+        return None
+    if not plain.isascii():
+        return plain, whole
+    width, line_starts = lines[0][1] - lines[0][0], np.array([a for a, _ in lines])
+    place = lambda k: (line_starts[k // width] + k % width).astype("i4")
+    k = np.arange(len(plain))
+    return plain, Places(place(np.minimum(k * 4 // 3, len(run) - 1)), place(np.minimum(len(run), -(-(k + 1) * 4 // 3)) - 1) + 1)
 
 
-def inner_layers(text: str) -> Iterator[tuple[str | None, Place]]:
-    """What parts of a layer decode to, with the places they came from; None marks an oversized one."""
+def inner_layers(text: str) -> Iterator[tuple[Layer, Places]]:
+    """What parts of a layer decode to, with the places they came from."""
     if "%" in text:
         for m in URL_RUN.finditer(text):
             yield unescaped(m[0], m.start(), URL_ESCAPES, from_url)
@@ -171,8 +234,8 @@ def inner_layers(text: str) -> Iterator[tuple[str | None, Place]]:
     for block in BASE64_LINES.finditer(text):
         for lines, last in wrapped_runs([m.span() for m in BASE64_LINE.finditer(text, *block.span())]):
             # The shorter line below may also be a word that does not belong to the run.
-            if layer := last and from_base64(lines + last, text) or len(lines) > 1 and from_base64(lines, text):
-                yield layer
+            tries = [lines + last] * bool(last) + [lines] * (len(lines) > 1)
+            yield from filter(None, (from_base64(t, text) for t in tries))
 
 
 def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
@@ -182,22 +245,23 @@ def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
     key = lambda f: (f[0], (*KINDS, "oversize").index(f[2]), f[1])
     open_ones = sorted(plain_findings(text), key=key)
     hidden: set[Finding] = set()
-    work: list[tuple[str, Place]] = [(text, lambda a, b: (a, b))]
     seen: set[tuple[bytes, tuple[int, int]]] = set()
+    work: list[tuple[Layer, Places]] = list(inner_layers(text))
     while work:
-        layer, place = work.pop()
-        for inner, within in inner_layers(layer):
-            whole = place(*within(0, len(inner or "")))
-            if inner is None:
-                hidden.add((*whole, "oversize"))
-                continue
-            mark = blake2b(inner.encode(errors="replace"), digest_size=16).digest(), whole
-            if mark in seen:
-                continue
+        layer, places = work.pop()
+        if not isinstance(layer, str):
+            # A payload: its next piece is searched to the end before another one is unpacked.
+            pieces, layer = layer, next(layer, "")
+            if layer:
+                work.append((pieces, places))
+        if not layer:
+            hidden.update([(*places.span(0, 1), "oversize")] if layer is None else [])
+            continue
+        mark = blake2b(layer.encode(errors="replace"), digest_size=16).digest(), places.span(0, len(layer))
+        if mark not in seen:
             seen.add(mark)
-            mapped = lambda a, b, place=place, within=within: place(*within(a, b))
-            hidden.update((*mapped(a, b), kind) for a, b, kind in plain_findings(inner))
-            work.append((inner, mapped))
+            hidden.update((*places.span(a, b), kind) for a, b, kind in plain_findings(layer))
+            work += [(inner, places.of(within)) for inner, within in inner_layers(layer)]
     return open_ones, sorted(hidden.difference(open_ones), key=key)
 
 
