@@ -9,7 +9,6 @@ same threshold, and the same text always gets the same verdict.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +25,9 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
 
 
-def grams_of(hashes: Column, gram: Callable[[Column, Column], Column]) -> Column:
-    """``gram(word, pair)`` for the hash of every word and the hash of it with the next word; the last
-    word is paired with the end of the text."""
-    return F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: gram(a, F.xxhash64(a, b)))
+def joined(hashes: Column, distance: int) -> Column:
+    """The hash of each element with the one ``distance`` further on, or with the end of the text."""
+    return F.zip_with(hashes, F.slice(hashes, distance + 1, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.xxhash64(a, b))
 
 
 def bucket_of(gram: Column) -> Column:
@@ -43,8 +41,8 @@ def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing:
     driver. Without any trusted text all ratios are 0, which keeps every document.
     """
     hashed = staged(corpus, F.coalesce(trusted, F.lit(False)).alias("trusted"), F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
-    grams = hashed.select("trusted", F.explode(grams_of(F.col("hashes"), lambda word, pair: F.array(bucket_of(word), bucket_of(pair)))).alias("buckets"))
-    buckets = grams.select("trusted", F.explode("buckets").alias("bucket"))
+    grams = hashed.select("trusted", F.explode(F.concat("hashes", joined(F.col("hashes"), 1))).alias("gram"))
+    buckets = grams.select("trusted", bucket_of(F.col("gram")).alias("bucket"))
     sums = {r.bucket: r for r in buckets.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("trusted").alias("good")).collect()}
     total, good = (sum(r[k] for r in sums.values()) for k in ("all", "good"))
     if not good:
@@ -80,11 +78,13 @@ def quality_rules(documents: DataFrame, ratios: list[float], key: str = "doc_id"
     split = staged(documents, F.col(key).alias("key"), words_of(F.col(text)).alias("words"), lines.alias("lines"), F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SYMBOLS, "")).alias("n_symbols"))
     hashed = staged(split, "key", "n_symbols", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    weight = lambda gram: F.get(weights, bucket_of(gram))
-    total = F.aggregate(grams_of(F.col("hashes"), lambda word, pair: weight(word) + weight(pair)), F.lit(0.0), lambda a, b: a + b)
-    first = F.slice("hashes", 1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)))
     plain = ["key", "n_symbols", "n_words", "word_chars", "n_dup_lines"]
-    windows = staged(hashed, *plain, F.coalesce(F.try_divide(total, 2 * F.col("n_words")), F.lit(0.0)).alias("likeness"), F.transform(first, lambda _, i: F.xxhash64(F.slice("hashes", i + 1, WINDOW))).alias("windows"))
+    paired = staged(hashed, *plain, "hashes", joined(F.col("hashes"), 1).alias("pairs"))
+    weight = lambda gram: F.get(weights, bucket_of(gram))
+    total = F.aggregate(F.zip_with("hashes", "pairs", lambda word, pair: weight(word) + weight(pair)), F.lit(0.0), lambda a, b: a + b)
+    # Windows of 8 words are pairs of pairs of pairs.
+    eights = F.slice(joined(joined(F.col("pairs"), 2), 4), 1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)))
+    windows = staged(paired, *plain, F.coalesce(F.try_divide(total, 2 * F.col("n_words")), F.lit(0.0)).alias("likeness"), eights.alias("windows"))
     plain.append("likeness")
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     pairs = staged(windows, *plain, F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed).otherwise(F.array().cast("array<struct<h: bigint, i: int>>")).alias("pairs"))
