@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import broadcasts, histories, rankings, reports, snapshots
+from viewpulse.operators import audience, broadcasts, channels, histories, rankings, reports, snapshots
 from viewpulse.session import use_utc
 from viewpulse.sources.tables import read_archive, table_path
 
@@ -102,6 +102,30 @@ def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broadcasts.follower_growth(archive(spark, tables_dir))
 
 
+def rising_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.rising_games(archive(spark, tables_dir))
+
+
+def audience_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.audience_day_before(archive(spark, tables_dir))
+
+
+def audience_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.audience_cube(archive(spark, tables_dir))
+
+
+def crawl_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.crawl_completeness(archive(spark, tables_dir))
+
+
+def channel_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channels.channel_names(archive(spark, tables_dir))
+
+
+def shared_broadcasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channels.shared_broadcasters(archive(spark, tables_dir))
+
+
 # Filters and projections.
 def latest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.latest_crawl(archive(spark, tables_dir))
