@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.schemas import ARCHIVE_COLUMNS
+from viewpulse.schemas import ARCHIVE_COLUMNS, SNAPSHOT_COLUMNS
 
 SNAPSHOT_KEY = ["stream_id", "crawl_time"]
 
@@ -38,3 +38,8 @@ def delivery_audit(files: DataFrame, topic: DataFrame, archive: DataFrame) -> Da
                  F.count_if(held["topic"] & ~held["archive"]).alias("lost_before_archive"),
                  (F.sum("archive") - F.count_if(held["archive"])).alias("n_repeated"))
             .where("n_file > 0"))
+
+
+def lost_snapshots(lines: DataFrame, topic: DataFrame, since: Column) -> DataFrame:
+    """Rows of ``lines`` from ``since`` on whose stream and crawl no row of ``topic`` has, each once."""
+    return lines.where(F.col("crawl_time") >= since).join(topic, ["stream_id", "crawl_time"], "left_anti").select(*SNAPSHOT_COLUMNS).distinct()

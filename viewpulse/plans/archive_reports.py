@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import audience, broadcasts, channels, histories, rankings, reports, snapshots
-from viewpulse.session import use_utc
+from viewpulse.operators import audience, broadcasts, channels, histories, rankings, reports, snapshots, summaries
+from viewpulse.session import use_utc, work_dir
 from viewpulse.sources.tables import read_archive, table_path
 
 
@@ -126,6 +126,22 @@ def shared_broadcasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channels.shared_broadcasters(archive(spark, tables_dir))
 
 
+# Reports from stored summaries of each day.
+def stored_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summaries of all days of the archive, stored and read again."""
+    path, made = work_dir(spark, "day_summaries"), summaries.day_summaries(archive(spark, tables_dir))
+    made.write.parquet(path)
+    return spark.read.schema(made.schema).parquet(path)
+
+
+def distinct_streams_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.distinct_by_period(stored_summaries(spark, tables_dir))
+
+
+def viewer_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.quantiles_by_month(stored_summaries(spark, tables_dir))
+
+
 # Filters and projections.
 def latest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.latest_crawl(archive(spark, tables_dir))

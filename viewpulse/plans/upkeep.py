@@ -10,8 +10,9 @@ from viewpulse.operators import upkeep
 from viewpulse.plans.archive_reports import archive
 from viewpulse.plans.ingest import crawl_lines
 from viewpulse.plans.topic import DRAIN, topic_stream
-from viewpulse.schemas import ARCHIVE_COLUMNS
+from viewpulse.schemas import ARCHIVE_COLUMNS, SNAPSHOT_SCHEMA
 from viewpulse.session import work_dir
+from viewpulse.sinks.messages import encode_messages, publish_messages
 from viewpulse.sources.crawl_files import good_snapshots, parse_crawl_lines
 from viewpulse.sources.messages import decode_messages, read_messages
 from viewpulse.sources.tables import table_path
@@ -58,3 +59,21 @@ def merged_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     since = F.timestamp_micros(F.lit(cut))
     live_month_totals(topic_stream(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint", since, DRAIN).awaitTermination()
     return merge_month_totals(month_totals(snapshots.where(F.col("crawl_time") < since)), read_month_totals(spark, f"{root}/totals"))
+
+
+def lost_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the snapshots again that the crawl files hold but no readable message does.
+
+    Crawls from before the oldest message are left out: the topic may have dropped them by age.
+    Returns the published rows.
+    """
+    messages, root = topic_messages(spark, tables_dir), work_dir(spark, "lost_snapshot_replay")
+    decoded = decode_messages(messages, keep=(), keys_only=True)
+    topic = decoded.where(F.col("reason").isNull()).select("snapshot.stream_id", "snapshot.crawl_time")
+    oldest = F.timestamp_micros(F.lit(messages.agg(F.coalesce(F.unix_micros(F.min("timestamp")), F.lit(0))).first()[0]))
+    lines = good_snapshots(parse_crawl_lines(crawl_lines(spark, tables_dir)))
+    # Stored first, so that what is published and what is returned are the same rows.
+    upkeep.lost_snapshots(lines, topic, oldest).write.parquet(f"{root}/lost")
+    lost = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/lost")
+    publish_messages(encode_messages(lost), f"{root}/topic", format="parquet")
+    return lost
