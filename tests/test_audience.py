@@ -5,6 +5,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tests.brute import decode_value, parse_line
 from tests.support import assert_same_rows, duck, tables_dir
 from viewpulse.operators import reference_sql
 from viewpulse.operators.audience import rising_games
+from viewpulse.operators.influence import game_influence
 from viewpulse.operators.summaries import day_summaries, distinct_by_period, quantiles_by_month
 from viewpulse.plans import archive_reports, topic, upkeep
 from viewpulse.schemas import ARCHIVE_COLUMNS, SNAPSHOT_SCHEMA
@@ -136,3 +138,35 @@ def test_lost_snapshots_are_published_again(spark, folder):
     expected = {row for row in good if (row[0], row[-1]) not in known and row[-1] >= oldest}
     found = upkeep.lost_snapshot_replay(spark, where).collect()
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def solved_influence(switches):
+    """The influence of every game, by solving the equations of one unchanged step."""
+    names = sorted({g for s in switches for g in s[:2]})
+    at, n = {g: i for i, g in enumerate(names)}, len(names)
+    passed = np.zeros((n, n))
+    for a, b, times in switches:
+        passed[at[b], at[a]] += times
+    sent = passed.sum(0)
+    passed = np.where(sent > 0, passed / np.where(sent > 0, sent, 1), 1 / n)
+    return dict(zip(names, np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))))
+
+
+@pytest.mark.parametrize("switches", [
+    [("a", "b", 3), ("b", "a", 1), ("b", "c", 2)],  # c has no links to others
+    [("a", "b", 1)],
+    [("a", "b", 1), ("b", "a", 1), ("c", "d", 9), ("d", "c", 1)],
+])
+def test_influence_solves_the_equations(spark, switches):
+    found = game_influence(spark.createDataFrame(switches, "from_game string, to_game string, n_switches bigint")).orderBy("rank").collect()
+    assert {r.game_name: r.influence for r in found} == pytest.approx(solved_influence(switches), rel=1e-4)
+    assert [r.influence for r in found] == sorted((r.influence for r in found), reverse=True)
+
+
+def test_influence_of_the_archive(spark):
+    where = tables_dir("sf0.01")
+    switches = [tuple(r)[:3] for r in archive_reports.game_switches(spark, where).collect()]
+    found = {r.game_name: r.influence for r in archive_reports.game_influence(spark, where).collect()}
+    assert found == pytest.approx(solved_influence(switches), rel=1e-4) and sum(found.values()) == pytest.approx(1)
+    nothing = spark.createDataFrame([], "from_game string, to_game string, n_switches bigint")
+    assert game_influence(nothing).count() == 0
