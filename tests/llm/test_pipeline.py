@@ -47,6 +47,12 @@ def test_stages_drop_what_they_should(spark, tables):
     assert hidden.text == f"{THIRD} [secret]" and hidden.n_chars == len(hidden.text)
 
 
+def test_one_row_of_each_group_stays(spark, tables):
+    where = tables([(1, CLEAN), (1, CLEAN), (2, CLEAN), (None, CLEAN), (None, CLEAN), (None, OTHER), (None, OTHER), (7, THIRD)])
+    left = corpus_pipeline.keep_one_of_each(spark, jobs.table(spark, where, "documents").where("text is not null"), where)
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == [("1", CLEAN), ("7", THIRD), ("None", OTHER)]
+
+
 OPERATORS = [jobs.repeated_text_removal, jobs.near_duplicate_groups, jobs.document_languages, jobs.site_quality, jobs.piece_encoding,
              jobs.document_token_counts, jobs.leaked_benchmark_items, jobs.document_licenses, jobs.document_quality, jobs.document_secrets,
              jobs.stored_token_ids, jobs.fill_in_middle_examples, jobs.benchmark_search]

@@ -121,10 +121,11 @@ def test_likeness_equals_a_plain_version(spark, odd):
         every.update(plain_grams(text))
         if i % 2 == 0:
             trusted.update(plain_grams(text))
-    log_share = lambda counts, g: math.log((counts[g] + 0.5) / (counts.total() + 0.5 * BUCKETS))
+    share = trusted.total() / every.total()
+    ratio = lambda g: math.log((trusted[g] + 5 * share) / (every[g] + 5)) - math.log(share)
     for key, likeness in judged.items():
         grams = plain_grams(ODD_TEXTS[3 if key is None else key])
-        expected = sum(log_share(trusted, g) - log_share(every, g) for g in grams) / max(len(grams), 1)
+        expected = sum(map(ratio, grams)) / max(len(grams), 1)
         assert likeness == pytest.approx(expected, abs=1e-3), key
 
 

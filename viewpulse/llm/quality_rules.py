@@ -34,11 +34,13 @@ def bucket_of(gram: Column) -> Column:
     return F.pmod(gram, F.lit(BUCKETS)).cast("int")
 
 
-def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing: float = 0.5) -> list[float]:
+def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing: float = 5.0) -> list[float]:
     """Log ratio of each bucket between the texts where ``trusted`` holds and all texts.
 
     Counts cover every n-gram of every text; only their sums, one row per bucket, reach the Spark
-    driver. Without any trusted text all ratios are 0, which keeps every document.
+    driver. ``smoothing`` occurrences are added to each bucket, trusted in the same proportion as the
+    whole corpus, so that rare words say little. Without any trusted text all ratios are 0, which keeps
+    every document.
     """
     hashed = staged(corpus, F.coalesce(trusted, F.lit(False)).alias("trusted"), F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
     grams = hashed.select("trusted", F.explode(F.concat("hashes", joined(F.col("hashes"), 1))).alias("gram"))
@@ -47,9 +49,9 @@ def fit_ratio(corpus: DataFrame, trusted: Column, text: str = "text", smoothing:
     total, good = (sum(r[k] for r in sums.values()) for k in ("all", "good"))
     if not good:
         return [0.0] * BUCKETS
+    share = good / total
     counts = [(sums[b]["all"], sums[b]["good"]) if b in sums else (0, 0) for b in range(BUCKETS)]
-    shift = math.log((total + smoothing * BUCKETS) / (good + smoothing * BUCKETS))
-    return [math.log((g + smoothing) / (a + smoothing)) + shift for a, g in counts]
+    return [math.log((g + smoothing * share) / (a + smoothing) / share) for a, g in counts]
 
 
 def staged(documents: DataFrame, *columns: Column) -> DataFrame:
