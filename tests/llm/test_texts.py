@@ -9,6 +9,7 @@ import math
 import os
 import re
 import resource
+import textwrap
 import urllib.parse
 import zlib
 from collections import Counter
@@ -24,13 +25,14 @@ from tokenizers import Tokenizer
 
 from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
-from viewpulse.llm.license_texts import MIT
+from viewpulse.llm.license_texts import FULL_TEXTS, MIT
 from viewpulse.llm.piece_codec import decode_pieces, encode_pieces
 from viewpulse.llm.quality_rules import BUCKETS, fit_ratio, quality_rules
 from viewpulse.llm.secret_layers import find_secrets, findings, redact, redact_secrets
 from viewpulse.llm.site_quality import classify_quality, fit_evidence
 from viewpulse.llm.token_counts import token_count
 
+OFFICIAL = "/usr/share/common-licenses"
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "▁ under", "Ünï-cödé ² ³. ١٢", "é ΑΣ ΑΣ.", "日本語 text", "\x00\x1c\x7f", "𐍈🙂", "<s> <|endoftext|>x<|ENDOFTEXT|>",
              "it's I'LL we'd", "\r\n\tx y　z", "word " * 3000, "x" * 3000, "same", "same"]
 
@@ -221,6 +223,27 @@ def test_licences(spark, odd):
     assert find_licenses(odd, known_licenses(odd)).count() == 0
 
 
+@pytest.mark.parametrize("text, name", [
+    ('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"), ("# SPDX-License-Identifier: MIT", "MIT"), ("GNU General Public License v3.0 or later", "GPL-3.0-or-later"),
+    ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("released under the GNU Lesser General Public Licence, version 2.1, or (at your option) any later version", "LGPL-2.1-or-later"),
+])
+def test_licence_notices(spark, text, name):
+    docs = spark.createDataFrame([(1, f"first line\n{text}\nlast line")], "doc_id long, text string")
+    assert [(r.license_id, r.n_lines) for r in find_licenses(docs, known_licenses(docs)).collect()] == [(name, 1)]
+
+
+def test_whole_licences(spark):
+    texts = {name: textwrap.fill(text, 57) for name, text in FULL_TEXTS}
+    if os.path.isdir(OFFICIAL):  # kept there by some Linux distributions
+        names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "GPL-2": "GPL-2.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+        texts |= {f"{name} official": open(os.path.join(OFFICIAL, file), errors="replace").read() for file, name in names.items()}
+    owned = [(name, "Copyright 2021 Somebody\n" + text.upper()) for name, text in texts.items()]
+    changed = [(f"{name} changed", text.rsplit(None, 1)[0] + " other") for name, text in texts.items()]
+    docs = spark.createDataFrame(owned + changed, "doc_id string, text string")
+    found = {r.doc_id: r.license_id for r in find_licenses(docs, known_licenses(docs)).where("whole").collect()}
+    assert found == {name: name.removesuffix(" official") for name, _ in owned}
+
+
 def test_site_quality(spark):
     good, bad = "a calm report on {} with facts", "you worthless {} clown"
     rows = [(i, (bad if i % 4 == 0 else good).format(f"w{i}"), f"h{i % 3}", f"p{i % 2}", i % 4 == 0) for i in range(400)]

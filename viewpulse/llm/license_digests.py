@@ -12,17 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.license_texts import FULL_TEXTS, NOTICE_NAMES
+from viewpulse.llm.license_texts import FULL_TEXTS, NOTICE_NAMES, TEXT_DIGESTS
 
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©).*$"
+# Lines that name a year or a holder. Others may begin with the word as the text happens to be wrapped.
+COPYRIGHT_LINES = r"(?m)^[^\p{L}\n]*(?:copyright(?=.*\d{4}|\s*(?:\(c\)|©|\[|<|by\b|the regents))|\(c\)|©).*$"
 # Patterns over lower-case words, and the one spelling that stands for all of them.
 SPELLINGS = [
     (r"\blicen[cs]e([sd]?)\b", "license$1"), (r"\backnowledgement\b", "acknowledgment"), (r"\bnon infringement\b", "noninfringement"),
     (r"\bcreative commons\b", "cc"), (r"\battribution\b", "by"), (r"\bnon ?commercial\b", "nc"), (r"\bshare ?alike\b", "sa"), (r"\bno ?deriv(?:ative)?s\b", "nd"),
     (r"\bgnu (lesser |affero )?(?:general public license|gpl)\b", "$1gpl"), (r"\blesser gpl\b", "lgpl"), (r"\baffero gpl\b", "agpl"), (r"\b(?:version |v)(\d)", "$1"), (r"\binternational\b", ""),
+    (r"\ball rights reserved\b", ""), (r"\b(\d) 0\b", "$1"), (r"\bor (?:at your option )?(?:any )?later(?: version)?\b", "or later"), (r"(\d) the license$", "$1"),
 ]
-# Every known licence has one of these words, so that other texts need no digest.
-MARKERS = ("under", "permission")
+# Every known licence and notice has one of these, so that other texts need no digest.
+MARKERS = ("under", "permission", "redistribution", "license", "licence")
 NOTICE = r"^(?:this \w+ is )?(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?(.*?)(?: license)?$"
 
 
@@ -44,10 +46,16 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(documents: DataFrame) -> DataFrame:
-    """Digests of the licences and notices that come with this package, as (license_id, digest)."""
-    notices = [(name, f"Licensed under the {title}") for name, title in NOTICE_NAMES]
-    texts = documents.sparkSession.createDataFrame(FULL_TEXTS + notices, "license_id string, text string")
-    return texts.select("license_id", digest(F.col("text")).alias("digest")).distinct()
+    """Digests of the licences and notices that come with this package, as (license_id, digest).
+
+    A licence is noted by its name, by a sentence that puts a work under it, or by its SPDX identifier;
+    those of the GNU licences may add "or later"."""
+    names = NOTICE_NAMES + [(f"{name}-or-later", f"{title} or later") for name, title in NOTICE_NAMES if "GNU" in title]
+    notices = [(name, form) for name, title in names for form in (f"Licensed under the {title}", f"SPDX-License-Identifier: {name}", *([title] if "License" in title else []))]
+    notices += [(name, f"SPDX-License-Identifier: {name}-only") for name, title in NOTICE_NAMES if "GNU" in title]
+    spark = documents.sparkSession
+    texts = spark.createDataFrame(FULL_TEXTS + notices, "license_id string, text string")
+    return texts.select("license_id", digest(F.col("text")).alias("digest")).union(spark.createDataFrame(TEXT_DIGESTS, "license_id string, digest string")).distinct()
 
 
 def find_licenses(documents: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text", markers: tuple[str, ...] = MARKERS) -> DataFrame:

@@ -31,8 +31,10 @@ LETTERS = re.compile(f"[{LATIN_LETTERS}]")
 LETTER_RUNS = re.compile(f"{SPACE}*(?:[{LATIN_LETTERS}]+|[^{LATIN_LETTERS}]+)")
 LATIN = "\u0300"  # characters below are Latin letters, digits, punctuation and controls
 SHORT_RUN = 40  # characters
-# Runs remembered by one Python worker; the memory starts again when it is full.
-REMEMBERED_RUNS = 500_000
+# Runs remembered by one Python worker, as their characters and RUN_COST for each; the memory starts again
+# when it is full.
+REMEMBERED_CHARACTERS = 10_000_000
+RUN_COST = 12
 
 
 class PieceCodec:
@@ -69,6 +71,7 @@ class PieceCodec:
                 self.character_ids[ord(name)] = i
         self.characters = {chr(c) for c in np.flatnonzero(self.character_ids >= 0)}
         self.runs: dict[str, bytes] = {}
+        self.remembered = 0
         self.parts: dict[str, bytes] = {}
 
     def merge(self, run: str) -> bytes:
@@ -140,6 +143,7 @@ class PieceCodec:
         new = sorted(runs)
         split = [LETTER_RUNS.findall(SPACE + r) if self.letters_apart and (not r or max(r.replace(SPACE, " ")) < LATIN) else [SPACE + r] for r in new]
         parts = set().union(*split).difference(self.parts)
+        self.remembered += sum(len(r) + RUN_COST for r in (*new, *parts))
         short = sorted((p for p in parts if len(p) <= SHORT_RUN and self.characters.issuperset(p)), key=len)
         for start in range(0, len(short), 2000):  # of similar lengths, so that rows fill up little
             some = short[start : start + 2000]
@@ -163,9 +167,10 @@ class PieceCodec:
             else:
                 split.append(text.split(" ") if text else [])
         words = set().union(*split)
-        if len(self.runs) + len(self.parts) > REMEMBERED_RUNS:
+        if self.remembered > REMEMBERED_CHARACTERS:
             self.runs.clear()
             self.parts.clear()
+            self.remembered = 0
         if new := words.difference(self.runs):
             self.learn(new)
         return [b"".join([self.begin, *map(self.runs.__getitem__, runs), self.end]) for runs in split]
