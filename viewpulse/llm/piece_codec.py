@@ -33,7 +33,7 @@ LATIN = "\u0300"  # characters below are Latin letters, digits, punctuation and
 SHORT_RUN = 40  # characters
 # Runs remembered by one Python worker, as their characters and RUN_COST for each; the memory starts again
 # when it is full.
-REMEMBERED_CHARACTERS = 10_000_000
+REMEMBERED_CHARACTERS = 4_000_000
 RUN_COST = 12
 
 
