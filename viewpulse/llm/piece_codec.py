@@ -47,14 +47,6 @@ class PieceCodec:
         self.cost = {names[i]: -sp.get_score(i) for i in plain}
         self.byte_ids = {int(names[i][3:5], 16): i for i in ids if sp.is_byte(i)}
         self.begin, self.end, self.unknown = (i.to_bytes(4, "little") if i >= 0 else b"" for i in (sp.bos_id(), sp.eos_id(), sp.unk_id()))
-        self.surface = [names[i].replace(SPACE, " ").encode() for i in ids]
-        for i in ids:
-            if sp.is_byte(i):
-                self.surface[i] = bytes([int(names[i][3:5], 16)])
-            elif sp.is_control(i):
-                self.surface[i] = b""
-            elif sp.is_unknown(i):
-                self.surface[i] = " ⁇ ".encode()
         pairs = {pair for name in self.ids for pair in zip(name, name[1:])}
         # No piece has a space after another character, so runs that start with spaces never merge
         # with each other. Latin pieces may also keep letters apart from all other characters.
@@ -175,10 +167,24 @@ class PieceCodec:
             self.learn(new)
         return [b"".join([self.begin, *map(self.runs.__getitem__, runs), self.end]) for runs in split]
 
-    def decode(self, ids: bytes | None) -> str:
-        """The text of ids; the space that encoding puts before a text is taken off again."""
-        text = b"".join(map(self.surface.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-        return text.removeprefix(b" ").decode(errors="replace")
+
+@lru_cache(maxsize=2)
+def piece_texts(model: bytes) -> list[bytes]:
+    """What each id stands for in a decoded text."""
+    sp = SentencePieceProcessor(model_proto=model)
+
+    def text(i: int) -> bytes:
+        if sp.is_byte(i):
+            return bytes([int(sp.id_to_piece(i)[3:5], 16)])
+        return b"" if sp.is_control(i) else " ⁇ ".encode() if sp.is_unknown(i) else sp.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return [text(i) for i in range(sp.get_piece_size())]
+
+
+def decoded(ids: bytes | None, texts: list[bytes]) -> str:
+    """The text of ids; the space that encoding puts before a text is taken off again."""
+    text = b"".join(map(texts.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+    return text.removeprefix(b" ").decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -210,9 +216,9 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = piece_codec(model)
+        texts = piece_texts(model)
         for column in columns:
             for start in range(0, len(column), 256):
-                yield pa.array([codec.decode(x) for x in column.slice(start, 256).to_pylist()], pa.string())
+                yield pa.array([decoded(x, texts) for x in column.slice(start, 256).to_pylist()], pa.string())
 
     return decode(ids)
