@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute import decode_value, parse_line
 from tests.support import assert_same_rows, duck, tables_dir
-from viewpulse.operators import reference_sql
+from viewpulse.operators import reference_sql, similarity
 from viewpulse.operators.audience import rising_games
 from viewpulse.operators.influence import game_influence
 from viewpulse.operators.summaries import day_summaries, distinct_by_period, quantiles_by_month
@@ -43,10 +43,22 @@ def test_random_archives_equal_reference_sql(spark, scratch, seed):
         rows.append((f"s{channel}{chance.randrange(3)}", channel, chance.choice(["a", "A", "b", None]), chance.choice(["x", "X", "y", "", None]),
                      chance.choice([None, 0, 5, chance.randrange(100)]), chance.choice([0, 0, 0.25, 1 / 3600]) + chance.randrange(24 * 23)))
     write_archive(spark, scratch, rows + rows[:50])
-    for name in ("rising_games", "audience_day_before", "audience_cube", "crawl_completeness", "channel_names", "shared_broadcasters"):
+    for name in ("rising_games", "audience_day_before", "audience_cube", "crawl_completeness", "channel_names", "shared_broadcasters", "similar_channels"):
         assert_same_rows(getattr(archive_reports, name)(spark, scratch), duck(scratch, reference_sql(name)))
 
 
+def test_similar_channels_with_a_hot_game_equal_reference_sql(spark, scratch, monkeypatch):
+    """Most channels play one game only, many others play it besides; its channels are split into parts."""
+    monkeypatch.setattr(similarity, "SPLIT", 20)
+    chance = random.Random(5)
+    rows = []
+    for channel in range(250):
+        games = ["hot"] if channel % 3 else ["hot", *chance.sample("abcdefgh", chance.randrange(4))][channel % 2:] or ["alone"]
+        rows += [("s", channel, "n", game, 1, hour) for game in games for hour in range(chance.randrange(1, 9))]
+    write_archive(spark, scratch, rows)
+    assert_same_rows(archive_reports.similar_channels(spark, scratch), duck(scratch, reference_sql("similar_channels")))
+
+
 def test_a_game_that_doubles_ranks_above_a_steady_large_one(spark, scratch):
     rows = [(f"{g}{w}", 1, "n", g, v * (2 if g == "small" and w == 3 else 1) + w, 168 * w) for w in range(4) for g, v in (("large", 50_000), ("small", 100))]
     write_archive(spark, scratch, rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.operators import audience, broadcasts, channels, histories, influence, rankings, reports, snapshots, summaries
+from viewpulse.operators import audience, broadcasts, channels, histories, influence, rankings, reports, similarity, snapshots, summaries
 from viewpulse.session import use_utc, work_dir
 from viewpulse.sources.tables import read_archive, table_path
 
@@ -126,6 +126,10 @@ def shared_broadcasters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channels.shared_broadcasters(archive(spark, tables_dir))
 
 
+def similar_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_channels(archive(spark, tables_dir))
+
+
 def game_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence.game_influence(broadcasts.game_switches(archive(spark, tables_dir)))
 
