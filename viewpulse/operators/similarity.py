@@ -34,18 +34,17 @@ def channel_mixes(df: DataFrame) -> DataFrame:
     return mixes.select("broadcaster_id", F.md5(F.array_join(shares, ",")).alias("mix"), "games", "total")
 
 
-def cosine(games: Column, squares: Column, other_games: Column, other_squares: Column) -> Column:
-    crawls = F.map_from_arrays(other_games["game"], other_games["n"])
-    dot = F.aggregate(games, F.lit(0).cast("bigint"), lambda total, g: total + g["n"] * F.coalesce(crawls[g["game"]], F.lit(0)))
+def cosine(games: Column, squares: Column, other_crawls: Column, other_squares: Column) -> Column:
+    dot = F.aggregate(games, F.lit(0).cast("bigint"), lambda total, g: total + g["n"] * F.coalesce(other_crawls[g["game"]], F.lit(0)))
     return dot / F.sqrt(squares * other_squares)
 
 
 def distinct_mixes(channels: DataFrame, members: int) -> DataFrame:
-    """One row for each mix, with the smallest ids of its channels."""
+    """One row for each mix, with the smallest ids of its channels, and its crawls by game as a map."""
     first = channels.withColumn("n", F.row_number().over(Window.partitionBy("mix").orderBy("broadcaster_id"))).where(F.col("n") <= members)
     one = first.groupBy("mix").agg(F.min("games").alias("games"), F.sort_array(F.collect_list("broadcaster_id")).alias("members"))
     squares = F.aggregate("games", F.lit(0.0), lambda total, g: total + g["n"] * g["n"])
-    return one.withColumn("squares", squares)
+    return one.withColumn("squares", squares).withColumn("crawls", F.map_from_arrays(F.col("games")["game"], F.col("games")["n"]))
 
 
 def with_bounds(mixes: DataFrame, nearest: int) -> DataFrame:
@@ -58,11 +57,11 @@ def with_bounds(mixes: DataFrame, nearest: int) -> DataFrame:
     main = mixes.withColumn("main", by_crawls).withColumn("share", F.col("main")[0]["n"] / F.sqrt("squares"))
     cell = lambda second, step: F.struct(F.col("main")[0]["game"].alias("game"), second.cast("int").alias("second"), step.cast("int").alias("step"))
     second = F.coalesce(F.get("main", F.lit(1))["game"], F.lit(0))
-    placed = main.select("mix", "games", "squares", "share", F.explode(F.array(cell(second, F.floor(F.col("share") * 20)), cell(F.lit(-1), F.lit(-1)))).alias("cell"))
+    placed = main.select("mix", "games", "crawls", "squares", "share", F.explode(F.array(cell(second, F.floor(F.col("share") * 20)), cell(F.lit(-1), F.lit(-1)))).alias("cell"))
     best = Window.partitionBy("cell").orderBy(F.desc("share"), "mix")
     samples = (placed.withColumn("n", F.row_number().over(best)).where(F.col("n") <= nearest + 1)
-               .groupBy("cell").agg(F.collect_list(F.struct("mix", "games", "squares")).alias("samples")))
-    alike = F.transform("samples", lambda s: F.struct(cosine(F.col("games"), F.col("squares"), s["games"], s["squares"]).alias("similarity"), s["mix"].alias("other")))
+               .groupBy("cell").agg(F.collect_list(F.struct("mix", "crawls", "squares")).alias("samples")))
+    alike = F.transform("samples", lambda s: F.struct(cosine(F.col("games"), F.col("squares"), s["crawls"], s["squares"]).alias("similarity"), s["mix"].alias("other")))
     compared = placed.join(broadcast_if_small(samples, 20_000), "cell").select("mix", F.filter(alike, lambda s: s["other"] != F.col("mix")).alias("alike"))
     found = compared.groupBy("mix").agg(F.reverse(F.array_sort(F.array_distinct(F.flatten(F.collect_list("alike"))))).alias("alike"))
     bound = F.when(F.size("members") > nearest, F.lit(1.0)).otherwise(F.coalesce(F.get("alike", F.lit(nearest - 1))["similarity"], F.lit(0.0)))
@@ -97,16 +96,16 @@ def similar_channels(df: DataFrame, nearest: int = 10) -> DataFrame:
 
     channels = kept(channel_mixes(df), "channels")
     mixes = kept(distinct_mixes(channels, nearest + 1), "distinct")
-    bounded = with_bounds(mixes, nearest).withColumn("searched", searched_games(F.col("games"), F.col("squares"), F.col("bound")))
+    bounded = kept(with_bounds(mixes, nearest).withColumn("searched", searched_games(F.col("games"), F.col("squares"), F.col("bound"))), "bounded")
     wanted = F.filter("games", lambda g: F.array_contains("searched", g["game"]))
     # A popular game's channels are dealt over parts; whoever looks there visits each part.
     looking = (bounded.select("mix", "games", "squares", "bound", "searched", F.explode(wanted).alias("at"))
                .select("*", F.col("at.game").alias("game"), F.explode(F.sequence(F.lit(0), F.col("at.parts") - 1)).alias("part")).drop("at"))
-    listed = (mixes.select("members", F.col("games").alias("other_games"), F.col("squares").alias("other_squares"), F.xxhash64("mix").alias("dealt"), F.explode("games").alias("at"))
-              .select("members", "other_games", "other_squares", F.col("at.game").alias("game"), F.pmod("dealt", F.col("at.parts")).cast("int").alias("part")))
-    similarity = cosine(F.col("games"), F.col("squares"), F.col("other_games"), F.col("other_squares"))
+    listed = (mixes.select("members", F.col("crawls").alias("other_crawls"), F.col("squares").alias("other_squares"), F.xxhash64("mix").alias("dealt"), F.explode("games").alias("at"))
+              .select("members", "other_crawls", "other_squares", F.col("at.game").alias("game"), F.pmod("dealt", F.col("at.parts")).cast("int").alias("part")))
+    similarity = cosine(F.col("games"), F.col("squares"), F.col("other_crawls"), F.col("other_squares"))
     # Two mixes may meet in several games; the first one counts.
-    first_met = F.array_intersect("searched", F.col("other_games")["game"])[0] == F.col("game")
+    first_met = F.array_intersect("searched", F.map_keys("other_crawls"))[0] == F.col("game")
     met = looking.join(listed, ["game", "part"]).where((similarity >= F.col("bound")) & first_met)
     found = met.select("mix", F.round(similarity, 9).alias("similarity"), F.explode("members").alias("similar_id"))
     best = Window.partitionBy("mix").orderBy(F.desc("similarity"), "similar_id")
