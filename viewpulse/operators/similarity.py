@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.broadcast import broadcast_if_small
-from viewpulse.session import work_dir
+from viewpulse.session import shuffle_partitions, work_dir
 
 SPLIT = 10_000  # channels of a game that one task compares with all that look there
 ROUNDING = 2e-9  # similarities this close may be equal once rounded
@@ -104,9 +104,11 @@ def similar_channels(df: DataFrame, nearest: int = 10) -> DataFrame:
     listed = (mixes.select("members", F.col("crawls").alias("other_crawls"), F.col("squares").alias("other_squares"), F.xxhash64("mix").alias("dealt"), F.explode("games").alias("at"))
               .select("members", "other_crawls", "other_squares", F.col("at.game").alias("game"), F.pmod("dealt", F.col("at.parts")).cast("int").alias("part")))
     similarity = cosine(F.col("games"), F.col("squares"), F.col("other_crawls"), F.col("other_squares"))
-    # Two mixes may meet in several games; the first one counts.
+    # Two mixes may meet in several games; they are compared at the first one.
     first_met = F.array_intersect("searched", F.map_keys("other_crawls"))[0] == F.col("game")
-    met = looking.join(listed, ["game", "part"]).where((similarity >= F.col("bound")) & first_met)
+    # Rows are few and comparing them is the work, so tasks are not to be merged for their small size.
+    spread = lambda rows: rows.repartition(shuffle_partitions(df.sparkSession), "game", "part")
+    met = spread(looking).join(spread(listed), ["game", "part"]).where(first_met & (similarity >= F.col("bound")))
     found = met.select("mix", F.round(similarity, 9).alias("similarity"), F.explode("members").alias("similar_id"))
     best = Window.partitionBy("mix").orderBy(F.desc("similarity"), "similar_id")
     # One more than asked for, since a channel finds itself too.
