@@ -1,12 +1,13 @@
 """Feeds, ranking documents and JSON-lines logs keep every value through a write and read."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tables_dir
-from viewpulse.operators.histories import all_histories
+from viewpulse.operators.histories import all_histories, mean_view_history
 from viewpulse.plans.archive_reports import archive
 from viewpulse.plans.platforms import load_platform_lists
 from viewpulse.sinks.feeds import write_feed
@@ -93,3 +94,18 @@ def test_top_k_documents_and_preview(spark, scratch, capsys):
     assert_same_rows(back, flat.where(F.col("rank") <= 3).toPandas())
     assert preview(back, n=2) is None
     assert "current_view" in capsys.readouterr().out
+
+
+def test_histories_store_nothing_and_deal_out_whole_crawls(spark):
+    # Made-up crawls: more snapshots than one task should rank.
+    n, crawls = F.col("id"), 12
+    snaps = spark.range(70_000).select(
+        (n % 7000).cast("string").alias("stream_id"), F.lit("Chess").alias("game_name"), (n % 90).alias("current_view"),
+        F.timestamp_seconds(F.lit(1_738_000_000) + n % crawls * 900).alias("crawl_time"))
+    stored = lambda: sum(len(files) for _, _, files in os.walk(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")))
+    before = stored()
+    ranked = mean_view_history(snaps).withColumn("part", F.spark_partition_id())
+    parts = ranked.groupBy("crawl_time").agg(F.collect_set("part").alias("parts"), F.max("rank").alias("last"), F.count("rank").alias("n")).collect()
+    assert stored() == before
+    assert len(parts) == crawls and all(len(p.parts) == 1 and p["last"] == p["n"] for p in parts)
+    assert len({p.parts[0] for p in parts}) == 3
