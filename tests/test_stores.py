@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, tables_dir
 from viewpulse.operators.histories import all_histories, mean_view_history
 from viewpulse.plans.archive_reports import archive
 from viewpulse.plans.platforms import load_platform_lists
+from viewpulse.schemas import RANKING_NAMES
 from viewpulse.sinks.feeds import write_feed
 from viewpulse.sinks.members import load_members, stored_members
 from viewpulse.sinks.messages import publish_messages
@@ -109,3 +110,17 @@ def test_histories_store_nothing_and_deal_out_whole_crawls(spark):
     assert stored() == before
     assert len(parts) == crawls and all(len(p.parts) == 1 and p["last"] == p["n"] for p in parts)
     assert len({p.parts[0] for p in parts}) == 3
+
+
+def plan_lines(df, capsys) -> list[str]:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.splitlines()
+
+
+def test_documents_are_packed_where_they_were_ranked(spark, capsys):
+    snaps = archive(spark, tables_dir("odd"))
+    for name in RANKING_NAMES:
+        flat = all_histories(snaps, [name])
+        moved = [sum("Exchange" in line for line in plan_lines(df, capsys)) for df in (flat, pack_rankings(flat))]
+        assert moved[0] == moved[1], name
