@@ -124,3 +124,9 @@ def test_documents_are_packed_where_they_were_ranked(spark, capsys):
         flat = all_histories(snaps, [name])
         moved = [sum("Exchange" in line for line in plan_lines(df, capsys)) for df in (flat, pack_rankings(flat))]
         assert moved[0] == moved[1], name
+
+
+def test_reading_documents_moves_only_their_keys(spark, scratch, capsys):
+    write_ranking_documents(pack_rankings(all_histories(archive(spark, tables_dir("odd")), ["current_view"])), scratch)
+    plan = "\n".join(plan_lines(read_ranking_documents(spark, scratch), capsys))
+    assert "SortAggregate" not in plan and "max_by" not in plan
