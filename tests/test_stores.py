@@ -130,3 +130,9 @@ def test_reading_documents_moves_only_their_keys(spark, scratch, capsys):
     write_ranking_documents(pack_rankings(all_histories(archive(spark, tables_dir("odd")), ["current_view"])), scratch)
     plan = "\n".join(plan_lines(read_ranking_documents(spark, scratch), capsys))
     assert "SortAggregate" not in plan and "max_by" not in plan
+
+
+def test_json_lines_are_compressed(spark, scratch):
+    append_ranking_json(all_histories(archive(spark, tables_dir("odd")), ["current_view"]), scratch)
+    files = spark.read.text(scratch).inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)
