@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tables_dir
-from viewpulse.operators.upkeep import delivery_audit
+from viewpulse.operators.upkeep import delivery_audit, newest_deliveries
 from viewpulse.plans import upkeep
 from viewpulse.plans.archive_reports import archive
 from viewpulse.sources.messages import decode_messages, read_messages, snapshot_rows
@@ -43,3 +43,10 @@ def test_merged_totals_count_no_snapshot_twice(spark):
     both = archive(spark, where).drop("doc_id").where(F.col("crawl_time") < cut).unionByName(live)
     assert live.count() and both.count() > live.count()
     assert_same_rows(upkeep.merged_month_totals(spark, where), month_totals(both).toPandas())
+
+
+def test_compaction_deals_snapshots_out_before_sorting(spark, capsys):
+    newest_deliveries(archive(spark, tables_dir("odd"))).explain()
+    plan = capsys.readouterr().out
+    # Plans are printed from the last step to the first.
+    assert "Sort [" in plan and "Sort [" not in plan[plan.rindex("Exchange"):]

@@ -16,7 +16,8 @@ def newest_deliveries(archive: DataFrame) -> DataFrame:
     """Each snapshot once, with its UTC crawl_date. Of several deliveries the one with the greatest
     doc_id, which begins with the arrival time, stays whole."""
     newest_first = Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.col("doc_id").desc())
-    return (archive.withColumn("delivery", F.row_number().over(newest_first)).where("delivery = 1")
+    # Dealt out first, or each task would sort all that it reads of a file, which is far larger than its part.
+    return (archive.repartition(*SNAPSHOT_KEY).withColumn("delivery", F.row_number().over(newest_first)).where("delivery = 1")
             .select(*ARCHIVE_COLUMNS, F.to_date("crawl_time").alias("crawl_date")))
 
 
