@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,25 @@ def test_similar_channels_with_a_hot_game_equal_reference_sql(spark, scratch, mo
     assert_same_rows(archive_reports.similar_channels(spark, scratch), duck(scratch, reference_sql("similar_channels")))
 
 
+def test_most_similar_mixes_equal_brute_force(monkeypatch):
+    """Blocks of mixes with more games than an outline has numbers, many equal similarities, and bounds of any height."""
+    monkeypatch.setattr(similarity, "AT_ONCE", 7)
+    monkeypatch.setattr(similarity, "ENTRIES", 50)
+    chance = np.random.default_rng(3)
+    crawls = np.where(chance.random((90, 200)) < 0.03, chance.integers(1, 4, (90, 200)), 0)
+    crawls[:, 0] = chance.integers(1, 9, 90)
+    squares = (crawls.astype(float) ** 2).sum(axis=1)
+    table = pa.table({"first": np.arange(90) * 3, "squares": squares, "bound": chance.choice([-2e-9, 0.5, 0.9], 90),
+                      "games": [np.flatnonzero(c).astype(np.int32) for c in crawls], "n": [c[c > 0] for c in crawls]})
+    found = similarity.most_similar(table.slice(0, 40), table.slice(30), 5).to_pylist()
+    expected = []
+    for i in range(40):
+        alike = [(-(crawls[i] @ crawls[j]) / np.sqrt(squares[i] * squares[j]), j * 3) for j in range(30, 90)]
+        reached = sorted((round(s, 9), j) for s, j in alike if -s >= table["bound"][i].as_py())
+        expected += [{"first": i * 3, "other": j, "similarity": -s} for s, j in reached[:5]]
+    assert found == expected
+
+
 def test_a_game_that_doubles_ranks_above_a_steady_large_one(spark, scratch):
     rows = [(f"{g}{w}", 1, "n", g, v * (2 if g == "small" and w == 3 else 1) + w, 168 * w) for w in range(4) for g, v in (("large", 50_000), ("small", 100))]
     write_archive(spark, scratch, rows)

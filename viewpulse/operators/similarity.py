@@ -2,36 +2,46 @@
 
 A channel's mix is how many crawls saw it in each game; two mixes are as similar as the cosine of the
 angle between them. Channels with equal proportions are compared as one. Each mix first gets a lower bound
-for its tenth-best similarity from a few likely neighbours. It then looks for others in some of its games
-only: the games left out, the most popular ones first, are together too small a part of it for that bound.
+for its tenth-best similarity from a few likely neighbours. Blocks of mixes are then compared with each
+other: a short outline of two mixes shows how similar they can be at most, and only pairs that may reach
+the bound are compared game by game.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.broadcast import broadcast_if_small
-from viewpulse.session import shuffle_partitions, work_dir
+from viewpulse.session import work_dir
 
-SPLIT = 10_000  # channels of a game that one task compares with all that look there
+SPLIT = 30_000  # mixes that one task compares with as many others
+OUTLINE = 64  # numbers in the outline of a mix
+AT_ONCE = 256  # mixes whose outlines are compared with a block in one step
+ENTRIES = 2_000_000  # games of mixes that are compared in one step
 ROUNDING = 2e-9  # similarities this close may be equal once rounded
 
 
-def channel_mixes(df: DataFrame) -> DataFrame:
-    """Each channel's games, the most popular first, as (game number, crawls, parts that the game is split
-    into), and a key that channels with equal proportions share."""
-    seen = df.where("game_name IS NOT NULL").select("broadcaster_id", "game_name", "crawl_time").distinct()
-    played = seen.groupBy("broadcaster_id", "game_name").agg(F.count(F.lit(1)).alias("n"))
+def games_played(df: DataFrame) -> DataFrame:
+    """In how many crawls each channel was seen in each game."""
+    seen = df.where("broadcaster_id IS NOT NULL AND game_name IS NOT NULL").select("broadcaster_id", "game_name", "crawl_time").distinct()
+    return seen.groupBy("broadcaster_id", "game_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def channel_mixes(played: DataFrame) -> DataFrame:
+    """Each channel's games, the most popular first, as (game number, crawls), and a key that channels with
+    equal proportions share."""
     channels = played.groupBy("game_name").agg(F.count(F.lit(1)).alias("channels"))
     # One row for each game, so one task can number them.
-    games = channels.select("game_name", F.row_number().over(Window.orderBy(F.desc("channels"), "game_name")).alias("game"),
-                            F.ceil(F.col("channels") / SPLIT).cast("int").alias("parts"))
+    games = channels.select("game_name", F.row_number().over(Window.orderBy(F.desc("channels"), "game_name")).alias("game"))
     mixes = (played.join(broadcast_if_small(games, 100_000), "game_name").groupBy("broadcaster_id")
-             .agg(F.sort_array(F.collect_list(F.struct("game", "n", "parts"))).alias("games"), F.sum("n").alias("total")))
+             .agg(F.sort_array(F.collect_list(F.struct("game", "n"))).alias("games"), F.sum("n").alias("total")))
     # Equal fractions give equal quotients.
     shares = F.transform("games", lambda g: F.concat_ws(":", g["game"], g["n"] / F.col("total")))
-    return mixes.select("broadcaster_id", F.md5(F.array_join(shares, ",")).alias("mix"), "games", "total")
+    return mixes.select("broadcaster_id", F.md5(F.array_join(shares, ",")).alias("mix"), "games")
 
 
 def cosine(games: Column, squares: Column, other_crawls: Column, other_squares: Column) -> Column:
@@ -68,18 +78,64 @@ def with_bounds(mixes: DataFrame, nearest: int) -> DataFrame:
     return mixes.join(found, "mix").select(*mixes.columns, (bound - ROUNDING).alias("bound"))
 
 
-def searched_games(games: Column, squares: Column, bound: Column) -> Column:
-    """Games in which every mix at least as similar as ``bound`` can be found: what two mixes share in
-    the others adds up to less, however much of them the other mix has."""
-    spare = F.when(bound > 0, bound * bound * squares * (1 - 1e-12)).otherwise(F.lit(0.0))
-    start = F.struct(F.lit(0.0).alias("left_out"), F.array().cast("array<int>").alias("searched"))
-
-    def step(done: Column, g: Column) -> Column:
-        left_out = done["left_out"] + g["n"] * g["n"]
-        return F.when(left_out < spare, F.struct(left_out.alias("left_out"), done["searched"].alias("searched"))).otherwise(
-            F.struct(done["left_out"].alias("left_out"), F.concat(done["searched"], F.array(g["game"])).alias("searched")))
-
-    return F.aggregate(games, start, step, lambda done: done["searched"])
+def unpacked(mixes: pa.Table) -> tuple[np.ndarray, ...]:
+    """Ids, squares, where the games of each mix start and how many it has, and all games and crawls."""
+    games, n = (mixes[c].combine_chunks() for c in ("games", "n"))
+    sizes = pc.list_value_length(games).to_numpy().astype(np.int64)
+    return (mixes["first"].to_numpy(), mixes["squares"].to_numpy(), np.cumsum(sizes) - sizes, sizes, games.flatten().to_numpy(), n.flatten().to_numpy())
+
+
+def outlines(sizes: np.ndarray, games: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Mixes of length 1 with every OUTLINE-th game taken together, as the length of that part. The product of
+    two outlines is never below the cosine of the mixes."""
+    at = np.repeat(np.arange(len(sizes)), sizes) * OUTLINE + games % OUTLINE
+    parts = np.bincount(at, weights=n.astype(float) ** 2, minlength=len(sizes) * OUTLINE).reshape(-1, OUTLINE)
+    return np.sqrt(parts / parts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def rounded(similarity: np.ndarray) -> np.ndarray:
+    """Nine decimals, half up."""
+    whole = np.floor(similarity * 1e9)
+    return (whole + (similarity >= (whole + 0.5) / 1e9)) / 1e9
+
+
+def most_similar(mixes: pa.Table, others: pa.Table, count: int) -> pa.Table:
+    """For each mix the ``count`` most similar ones of ``others`` that reach its bound, as pairs of ids."""
+    first, squares, starts, sizes, games, n = unpacked(mixes)
+    other_first, other_squares, other_starts, other_sizes, other_games, other_n = unpacked(others)
+    bounds, outline, other_outline = mixes["bound"].to_numpy(), outlines(sizes, games, n), outlines(other_sizes, other_games, other_n)
+    column = np.zeros(max(games.max(), other_games.max()) + 1, dtype=np.int64)
+    reach = np.empty((min(AT_ONCE, len(first)), len(other_first)), dtype=np.float32)
+    found = []
+    for low in range(0, len(first), AT_ONCE):
+        rows = slice(low, low + AT_ONCE)
+        at_most = np.matmul(outline[rows], other_outline.T, out=reach[:len(first[rows])])
+        # Outlines have fewer digits than bounds.
+        near = np.flatnonzero(at_most >= (bounds[rows, None] - 1e-5).astype(np.float32))
+        at, other = np.divmod(near, len(other_first))
+        # Crawls of these mixes by game; column 0 stands for all games that none of them has.
+        own = slice(starts[low], starts[rows][-1] + sizes[rows][-1])
+        played = np.unique(games[own])
+        column[played] = np.arange(1, len(played) + 1)
+        crawls = np.zeros((len(first[rows]), len(played) + 1))
+        crawls[np.repeat(np.arange(len(crawls)), sizes[rows]), column[games[own]]] = n[own]
+        dots = [np.zeros(0)]
+        for pairs in np.array_split(np.arange(len(near)), 1 + other_sizes[other].sum() // ENTRIES):
+            if len(pairs):
+                many = other_sizes[other[pairs]]
+                begin = np.cumsum(many) - many
+                entry = np.arange(many.sum()) + np.repeat(other_starts[other[pairs]] - begin, many)
+                dots.append(np.add.reduceat(crawls[np.repeat(at[pairs], many), column[other_games[entry]]] * other_n[entry], begin))
+        column[played] = 0
+        dot = np.concatenate(dots)
+        similarity = dot / np.sqrt(squares[rows][at] * other_squares[other])
+        kept = np.flatnonzero((dot > 0) & (similarity >= bounds[rows][at]))
+        at, other, similarity = at[kept], other_first[other[kept]], rounded(similarity[kept])
+        order = np.lexsort((other, -similarity, at))
+        place = np.arange(len(order)) - np.searchsorted(at[order], at[order])
+        best = order[place < count]
+        found.append((first[rows][at[best]], other[best], similarity[best]))
+    return pa.table([np.concatenate(c) for c in zip(*found)], names=["first", "other", "similarity"])
 
 
 def similar_channels(df: DataFrame, nearest: int = 10) -> DataFrame:
@@ -94,26 +150,27 @@ def similar_channels(df: DataFrame, nearest: int = 10) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return df.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    channels = kept(channel_mixes(df), "channels")
+    channels = kept(channel_mixes(kept(games_played(df), "played")), "channels")
     mixes = kept(distinct_mixes(channels, nearest + 1), "distinct")
-    bounded = kept(with_bounds(mixes, nearest).withColumn("searched", searched_games(F.col("games"), F.col("squares"), F.col("bound"))), "bounded")
-    wanted = F.filter("games", lambda g: F.array_contains("searched", g["game"]))
-    # A popular game's channels are dealt over parts; whoever looks there visits each part.
-    looking = (bounded.select("mix", "games", "squares", "bound", "searched", F.explode(wanted).alias("at"))
-               .select("*", F.col("at.game").alias("game"), F.explode(F.sequence(F.lit(0), F.col("at.parts") - 1)).alias("part")).drop("at"))
-    listed = (mixes.select("members", F.col("crawls").alias("other_crawls"), F.col("squares").alias("other_squares"), F.xxhash64("mix").alias("dealt"), F.explode("games").alias("at"))
-              .select("members", "other_crawls", "other_squares", F.col("at.game").alias("game"), F.pmod("dealt", F.col("at.parts")).cast("int").alias("part")))
-    similarity = cosine(F.col("games"), F.col("squares"), F.col("other_crawls"), F.col("other_squares"))
-    # Two mixes may meet in several games; they are compared at the first one.
-    first_met = F.array_intersect("searched", F.map_keys("other_crawls"))[0] == F.col("game")
+    # A mix is known by the smallest id of its channels, which also decides between equal similarities.
+    bounded = kept(with_bounds(mixes, nearest).select("mix", F.col("members")[0].alias("first"), "members", "squares", "bound",
+                                                      F.col("games")["game"].alias("games"), F.col("games")["n"].alias("n")), "bounded")
+    blocks = -(-bounded.count() // SPLIT) or 1
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    block = F.pmod(F.xxhash64("mix"), F.lit(blocks)).cast("int")
     # Rows are few and comparing them is the work, so tasks are not to be merged for their small size.
-    spread = lambda rows: rows.repartition(shuffle_partitions(df.sparkSession), "game", "part")
-    met = spread(looking).join(spread(listed), ["game", "part"]).where(first_met & (similarity >= F.col("bound")))
-    found = met.select("mix", F.round(similarity, 9).alias("similarity"), F.explode("members").alias("similar_id"))
-    best = Window.partitionBy("mix").orderBy(F.desc("similarity"), "similar_id")
+    spread = lambda rows: rows.repartition(4 * blocks * blocks, "block", "with").groupBy("block", "with")
+    looking = bounded.select("first", "squares", "bound", "games", "n", block.alias("block"), every.alias("with"))
+    listed = bounded.select("first", "squares", "games", "n", every.alias("block"), block.alias("with"))
+    compare = lambda these, others: most_similar(these, others, nearest + 1)
+    met = spread(looking).cogroup(spread(listed)).applyInArrow(compare, "first bigint, other bigint, similarity double")
+    found = (met.join(bounded.select(F.col("first").alias("other"), "members"), "other")
+             .select("first", "similarity", F.explode("members").alias("similar_id")))
+    best = Window.partitionBy("first").orderBy(F.desc("similarity"), "similar_id")
     # One more than asked for, since a channel finds itself too.
     lists = (found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= nearest + 1)
-             .groupBy("mix").agg(F.array_sort(F.collect_list(F.struct("n", "similar_id", "similarity"))).alias("found")))
+             .groupBy("first").agg(F.array_sort(F.collect_list(F.struct("n", "similar_id", "similarity"))).alias("found")))
     others = F.slice(F.filter("found", lambda s: s["similar_id"] != F.col("broadcaster_id")), 1, nearest)
-    ranked = channels.select("broadcaster_id", "mix").join(lists, "mix").select("broadcaster_id", F.posexplode(others).alias("at", "other"))
+    ranked = (channels.select("broadcaster_id", "mix").join(bounded.select("mix", "first"), "mix").join(lists, "first")
+              .select("broadcaster_id", F.posexplode(others).alias("at", "other")))
     return ranked.select("broadcaster_id", (F.col("at") + 1).cast("bigint").alias("rank"), "other.similar_id", "other.similarity")
