@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm import repeated_spans, simhash
 from viewpulse.llm.components import connected_components
-from viewpulse.llm.decontamination import benchmark_leaks
+from viewpulse.llm.decontamination import NAME, NUMBER, benchmark_leaks, template_windows
 from viewpulse.llm.suffix_array import suffix_array
 
 
@@ -95,6 +95,20 @@ def test_leaks_as_they_stand_and_asked_again(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_template_windows(spark):
+    texts = spark.createDataFrame([(1, "Today we gave Anna 12 pears"), (2, "two words"), (3, "..."), (4, None)], "id long, text string")
+    windows = template_windows(texts, "id")
+    read = sorted((r.id, r.n, r.at, r.reading, r.slots and " ".join(r.slots.template)) for r in windows.collect())
+    inside = [f"today we gave {NAME} {NUMBER}", f"we gave {NAME} {NUMBER} pears"]
+    assert read == [(1, 2, 0, 0, None), (1, 2, 0, 1, inside[0]), (1, 2, 0, 2, inside[0].replace("today", NAME)),
+                    (1, 2, 1, 0, None), (1, 2, 1, 1, inside[1]), (2, 1, 0, 0, None)]
+    same = texts.select(F.xxhash64(F.array(*map(F.lit, "we gave anna 12 pears".split()))).alias("window"))
+    assert windows.where("at = 1 and reading = 0").join(same.distinct(), "window").count() == 1
+    # Functions of array elements are interpreted for every window, which takes most of the time of a long text.
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_leaks_are_judged_place_by_place(spark):
     # Made-up worksheets that ask one question with several sets of values.
     item = "a farmer named Anna sells 12 apples for 3 euros each and then gives Anna 12 pears, so how many euros does the farmer have at the end of the day"

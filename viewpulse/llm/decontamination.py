@@ -38,17 +38,20 @@ def template_windows(texts: DataFrame, *keys: str, text: str = "text") -> DataFr
     split = once(split, *keys, F.split(F.translate("marked", NAME + START, ""), " ").alias("words"),
                  F.split(F.when(F.col("numbered").rlike(f"[{NAME}{NUMBER}]"), inside), " ").alias("template"),
                  F.split(F.when(F.contains("numbered", F.lit(START)), F.regexp_replace("numbered", rf"[{NAME}{START}]\p{{L}}*", NAME)), " ").alias("starts"))
-    first = F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
-    hashes = lambda words: F.when(F.col(words).isNotNull(), F.transform(first, lambda _, i: F.xxhash64(F.slice(words, i + 1, WORDS))))
-    hashed = once(split, *keys, "words", "template", "starts", F.size(first).alias("n"), hashes("words").alias("plain"), hashes("template").alias("inside"), hashes("starts").alias("open"))
-    none = F.lit(None).cast("struct<words: array<string>, template: array<string>>")
-    row = lambda i, h, reading, slots: F.struct(i.alias("at"), h.alias("window"), F.lit(reading).alias("reading"), slots.alias("slots"))
-    slots = lambda template, i: F.struct(F.slice("words", i + 1, WORDS).alias("words"), F.slice(template, i + 1, WORDS).alias("template"))
+    # Windows are rows before they are hashed: word by word, without a copy of each window's words.
+    n = F.greatest(F.size("words") - WORDS + 1, F.lit(1))
+    placed = split.select(*keys, "words", "template", "starts", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1)).alias("at"))
+    hashed = lambda words: F.when(F.col(words).isNotNull(), F.xxhash64(*[F.get(words, F.col("at") + i) for i in range(WORDS)]))
+    rest = [*keys, "words", "template", "starts", "n", "at"]
+    read = once(placed, *rest, hashed("words").alias("plain"), hashed("template").alias("inside"), hashed("starts").alias("open"))
     # A window that reads the same with fewer placeholders is not repeated.
-    inside = F.transform("inside", lambda h, i: F.when(h != F.get("plain", i), row(i, h, 1, slots("template", i))))
-    opened = F.transform("open", lambda h, i: F.when(h != F.coalesce(F.get("inside", i), F.get("plain", i)), row(i, h, 2, slots("starts", i))))
-    known = lambda rows: F.coalesce(F.filter(rows, lambda w: w.isNotNull()), F.array().cast("array<struct<at: int, window: bigint, reading: int, slots: struct<words: array<string>, template: array<string>>>>"))
-    return hashed.select(*keys, "n", F.inline(F.concat(F.transform("plain", lambda h, i: row(i, h, 0, none)), known(inside), known(opened))))
+    fewer = F.coalesce("inside", "plain")
+    readings = F.array("plain", F.when(F.col("inside") != F.col("plain"), F.col("inside")), F.when(F.col("open") != fewer, F.col("open")))
+    windows = read.select(*rest, F.posexplode(readings).alias("reading", "window")).where("window is not null")
+    part = lambda words: F.slice(words, F.col("at") + 1, WORDS)
+    template = F.when(F.col("reading") == 1, part("template")).otherwise(part("starts"))
+    slots = F.when(F.col("reading") > 0, F.struct(part("words").alias("words"), template.alias("template")))
+    return windows.select(*keys, "n", "at", "window", "reading", slots.alias("slots"))
 
 
 def occurrences(place: Column, at: Column, n: Column) -> Column:
