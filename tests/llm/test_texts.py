@@ -13,6 +13,7 @@ import textwrap
 import urllib.parse
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from viewpulse.llm import piece_codec
 from viewpulse.llm.language_id import fit_language_model, predict_language
 from viewpulse.llm.license_digests import find_licenses, known_licenses
 from viewpulse.llm.license_texts import FULL_TEXTS, MIT
@@ -58,6 +60,28 @@ def test_pieces_equal_the_library(odd):
         assert decoded == library.decode(expected)
 
 
+@pytest.fixture
+def codec():
+    return piece_codec.PieceCodec(Path(tokenizer("piece_bpe_32k.model")).read_bytes())
+
+
+def test_words_of_short_parts_are_merged_together(codec, monkeypatch):
+    """Line ends, which the vocabulary lacks, and other alphabets need no agenda for each word."""
+    monkeypatch.setattr(codec, "merge", lambda run: pytest.fail(f"{run!r} was merged alone"))
+    texts = ["one.\nTwo,\n\n\tthree  (Four)5six", " überéñ-ça\nva ", "это\nслово, λόγος", "a" * 39 + "\n" + "b" * 39]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == codec.library.encode(text, add_bos=True, add_eos=True)
+
+
+def test_full_memory_keeps_words_in_use(codec, monkeypatch):
+    monkeypatch.setattr(piece_codec, "REMEMBERED_CHARACTERS", 0)
+    codec.encode(["some words return", "others never"])
+    learned, learn = [], codec.learn
+    monkeypatch.setattr(codec, "learn", lambda runs: (learned.extend(runs), learn(runs)))
+    codec.encode(["some new words return"])
+    assert learned == ["new"] and sorted(codec.runs) == ["new", "return", "some", "words"]
+
+
 def test_token_counts_equal_the_library(odd):
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)

@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding with merge-type (BPE) vocabularies.
 
 A run of text is encoded by an agenda of its adjacent symbol pairs: the pair whose piece has the
-best score is merged first, the leftmost among equals, until no pair forms a piece. Short runs keep
-their agendas side by side in arrays and take one merge each per round; a long run has a heap of its
-own. Characters outside the vocabulary fall back to their bytes. Runs are memorised, and each
+best score is merged first, the leftmost among equals, until no pair forms a piece. Short parts of
+runs keep their agendas side by side in arrays and take one merge each per round; a run with a long
+part has a heap of its own. Characters outside the vocabulary fall back to their bytes. Runs are memorised, and each
 batch's new runs are checked against the sentencepiece library before they are used.
 """
 
@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,13 +29,14 @@ SPACE = "▁"  # stands for a space inside pieces
 RUNS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 LETTERS = re.compile(f"[{LATIN_LETTERS}]")
-LETTER_RUNS = re.compile(f"{SPACE}*(?:[{LATIN_LETTERS}]+|[^{LATIN_LETTERS}]+)")
 LATIN = "\u0300"  # characters below are Latin letters, digits, punctuation and controls
-SHORT_RUN = 40  # characters
-# Runs remembered by one Python worker, as their characters and RUN_COST for each; the memory starts again
-# when it is full.
+CHARACTERS = 0x10000  # those below are encoded in arrays
+SHORT_PART = 40  # characters
+# Runs remembered by one Python worker, as their characters and RUN_COST for each; when the memory is full,
+# only the runs of the texts at hand are kept.
 REMEMBERED_CHARACTERS = 4_000_000
 RUN_COST = 12
+RUNS_AT_ONCE = 30_000
 
 
 class PieceCodec:
@@ -53,18 +55,22 @@ class PieceCodec:
         if any(b == SPACE != a for a, b in pairs):
             raise ValueError("the vocabulary has pieces that cross word boundaries")
         self.letters_apart = not any(max(a, b) < LATIN and bool(LETTERS.match(a)) != bool(LETTERS.match(b)) for a, b in pairs if a != SPACE)
-        # The same merges by id, for short runs: pairs of ids in order, with the piece each forms.
+        # The same merges by id, for short parts: pairs of ids in order, with the piece each forms.
         merges = sorted((self.ids[a] << 32 | self.ids[b], self.cost[name], i) for name, i in self.ids.items()
                         for a, b in ((name[:k], name[k:]) for k in range(1, len(name))) if a in self.ids and b in self.ids)
         self.pairs, self.pair_cost, self.pair_id = (np.array(x) for x in zip(*merges, strict=True))
-        self.character_ids = np.full(ord(SPACE) + 1, -1)
+        # By character: its id, or -1, and whether it is a letter. The last place stands for all characters beyond.
+        self.character_ids = np.full(CHARACTERS + 1, -1)
         for name, i in self.ids.items():
-            if len(name) == 1 and (name < LATIN or name == SPACE):
+            if len(name) == 1 and ord(name) < CHARACTERS:
                 self.character_ids[ord(name)] = i
-        self.characters = {chr(c) for c in np.flatnonzero(self.character_ids >= 0)}
+        for byte, i in self.byte_ids.items():
+            if byte < 0x80 and self.character_ids[byte] < 0:  # its byte merges with nothing
+                self.character_ids[byte] = i
+        self.letters = np.zeros(CHARACTERS + 1, bool)
+        self.letters[[c for c in range(ord(LATIN)) if LETTERS.match(chr(c))]] = True
         self.runs: dict[str, bytes] = {}
         self.remembered = 0
-        self.parts: dict[str, bytes] = {}
 
     def merge(self, run: str) -> bytes:
         """Ids of a run, four little-endian bytes each, by merging the best pair first."""
@@ -101,53 +107,78 @@ class PieceCodec:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_cost[at], np.inf), self.pair_id[at]
 
-    def merge_short(self, runs: list[str]) -> list[bytes]:
-        """What :meth:`merge` returns for each run, for many runs of known characters at once: one
-        row of symbols for each run, filled up with -1, and one merge in each row per round."""
-        width = max(map(len, runs))
-        codes = np.frombuffer("".join([r.ljust(width, "\0") for r in runs]).encode("utf-32-le"), "<u4")
-        symbol = np.pad(self.character_ids[codes].reshape(len(runs), width), ((0, 0), (0, 1)), constant_values=-1)
-        cost, piece = self.agenda(symbol[:, :-1], symbol[:, 1:])
-        row, merged = np.arange(len(runs)), [b""] * len(runs)
-        while len(row):
-            at = cost.argmin(1)  # the leftmost of the best
-            done = cost[np.arange(len(row)), at] == np.inf
-            sizes = (symbol[done] >= 0).sum(1)
-            ids, ends = symbol[done][symbol[done] >= 0].astype("<u4").tobytes(), 4 * np.cumsum(sizes)
-            for i, end, size in zip(row[done].tolist(), ends.tolist(), sizes.tolist(), strict=True):
-                merged[i] = ids[end - 4 * size : end]
-            row, symbol, cost, piece, at = (x[~done] for x in (row, symbol, cost, piece, at))
-            rows, columns = np.arange(len(row)), np.arange(cost.shape[1] - 1)
-            symbol[rows, at] = piece[rows, at]
-            # Close the gap that the right symbol of each merged pair leaves.
-            rest = columns + (columns > at[:, None])
-            symbol = np.concatenate([np.take_along_axis(symbol, rest, 1), np.full((len(row), 1), -1)], 1)
-            cost, piece = np.take_along_axis(cost, rest, 1), np.take_along_axis(piece, rest, 1)
-            if not len(columns):
-                cost = np.full((len(row), 1), np.inf)
-                continue
-            for here in (np.minimum(at, len(columns) - 1), np.maximum(at - 1, 0)):
-                cost[rows, here], piece[rows, here] = self.agenda(symbol[rows, here], symbol[rows, here + 1])
-        return merged
-
-    def learn(self, runs: set[str]) -> None:
+    def merge_short(self, symbols: np.ndarray) -> None:
+        """Merge many parts of equal length at once, one merge in each per round. Each row of ids is a
+        part; symbols that were merged into the one before them become -1."""
+        rows, width = symbols.shape
+        # Flat arrays, in which each row ends with a place that takes what has no neighbour.
+        symbol = np.pad(symbols, ((0, 0), (0, 1)), constant_values=-1).ravel()
+        places = np.arange(len(symbol))
+        following, previous = places + 1, places - 1
+        following[width :: width + 1] = places[width :: width + 1]
+        previous[:: width + 1] = places[width :: width + 1]
+        cost, piece = self.agenda(symbol, symbol[following])
+        first = places[:: width + 1]
+        while True:
+            open_costs = cost.reshape(rows, width + 1)[first // (width + 1)]
+            at = open_costs.argmin(1)  # the leftmost of the best
+            more = open_costs[np.arange(len(at)), at] < np.inf
+            first = first[more]
+            if not len(first):
+                break
+            left = first + at[more]
+            right, before = following[left], previous[left]
+            after = following[right]
+            symbol[left], symbol[right], cost[right] = piece[left], -1, np.inf
+            following[left], previous[after] = after, left
+            changed = np.concatenate([left, before])
+            cost[changed], piece[changed] = self.agenda(symbol[changed], symbol[np.concatenate([after, left])])
+        symbols[:] = symbol.reshape(rows, width + 1)[:, :width]
+
+    def merged(self, runs: list[str]) -> list[bytes]:
+        """Ids of each run, which starts with a space that is not written."""
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
+        starts = np.cumsum(sizes) - sizes
+        codes = np.minimum(np.frombuffer((SPACE + SPACE.join(runs)).encode("utf-32-le"), "<u4"), CHARACTERS)
+        symbols = self.character_ids[codes]
+        border = np.zeros(len(codes), bool)
+        border[starts] = True
+        if self.letters_apart:
+            letter, latin = self.letters[codes], codes < ord(LATIN)
+            border[1:] |= (letter[1:] != letter[:-1]) & latin[1:] & latin[:-1]
+        parts = np.flatnonzero(border)
+        lengths = np.diff(parts, append=len(codes))
+        first = np.searchsorted(parts, starts)
+        short = (np.maximum.reduceat(lengths, first) <= SHORT_PART) & (np.minimum.reduceat(symbols, starts) >= 0)
+        chosen = np.repeat(short, np.diff(first, append=len(parts)))
+        parts, lengths = parts[chosen], lengths[chosen]
+        for length in np.unique(lengths[lengths > 1]).tolist():
+            same = parts[lengths == length]
+            for i in range(0, len(same), 10_000):
+                places = same[i : i + 10_000, None] + np.arange(length)
+                some = symbols[places]
+                self.merge_short(some)
+                symbols[places] = some
+        kept = symbols >= 0
+        ends = 4 * np.cumsum(np.add.reduceat(kept, starts, dtype=np.int64))
+        ids = symbols[kept].astype("<u4").tobytes()
+        found = [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for i in np.flatnonzero(~short).tolist():
+            found[i] = self.merge(SPACE + runs[i])
+        return found
+
+    def learn(self, new: list[str]) -> None:
         """Encode new runs, each without the space it starts with, and check them all in one call."""
-        new = sorted(runs)
-        split = [LETTER_RUNS.findall(SPACE + r) if self.letters_apart and (not r or max(r.replace(SPACE, " ")) < LATIN) else [SPACE + r] for r in new]
-        parts = set().union(*split).difference(self.parts)
-        self.remembered += sum(len(r) + RUN_COST for r in (*new, *parts))
-        short = sorted((p for p in parts if len(p) <= SHORT_RUN and self.characters.issuperset(p)), key=len)
-        for start in range(0, len(short), 2000):  # of similar lengths, so that rows fill up little
-            some = short[start : start + 2000]
-            self.parts.update(zip(some, self.merge_short(some), strict=True))
-        for part in parts.difference(short):
-            self.parts[part] = self.merge(part)
+        found = self.merged(new)
         expected = self.library.encode([r.replace(SPACE, " ") for r in new], num_threads=1)
-        for run, own, ids in zip(new, split, expected, strict=True):
-            found = b"".join([self.parts[p] for p in own])
-            if run and found != array("I", ids).tobytes():
-                raise ValueError(f"the library encodes {run!r} otherwise: is this a merge-type vocabulary?")
-            self.runs[run] = found
+        if "" in new:  # alone, the library drops it
+            expected[new.index("")] = array("I", found[new.index("")]).tolist()
+        same_sizes = [len(x) for x in found] == [4 * len(x) for x in expected]
+        if not same_sizes or b"".join(found) != array("I", chain.from_iterable(expected)).tobytes():
+            run = next(r for r, own, ids in zip(new, found, expected, strict=True) if own != array("I", ids).tobytes())
+            raise ValueError(f"the library encodes {run!r} otherwise: is this a merge-type vocabulary?")
+        self.runs.update(zip(new, found, strict=True))
+        self.remembered += sum(map(len, new)) + RUN_COST * len(new)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text between the begin and end ids; null counts as empty."""
@@ -160,11 +191,11 @@ class PieceCodec:
                 split.append(text.split(" ") if text else [])
         words = set().union(*split)
         if self.remembered > REMEMBERED_CHARACTERS:
-            self.runs.clear()
-            self.parts.clear()
-            self.remembered = 0
-        if new := words.difference(self.runs):
-            self.learn(new)
+            self.runs = {run: self.runs[run] for run in words.intersection(self.runs)}
+            self.remembered = sum(map(len, self.runs)) + RUN_COST * len(self.runs)
+        new = list(words.difference(self.runs))
+        for start in range(0, len(new), RUNS_AT_ONCE):
+            self.learn(new[start : start + RUNS_AT_ONCE])
         return [b"".join([self.begin, *map(self.runs.__getitem__, runs), self.end]) for runs in split]
 
 
