@@ -48,6 +48,11 @@ def test_random_archives_equal_reference_sql(spark, scratch, seed):
         assert_same_rows(getattr(archive_reports, name)(spark, scratch), duck(scratch, reference_sql(name)))
 
 
+def test_channel_names_read_the_archive_once(spark, capsys):
+    archive_reports.channel_names(spark, tables_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("FileScan") <= 1
+
+
 def test_similar_channels_with_a_hot_game_equal_reference_sql(spark, scratch, monkeypatch):
     """Most channels play one game only, many others play it besides; its channels are split into parts."""
     monkeypatch.setattr(similarity, "SPLIT", 20)

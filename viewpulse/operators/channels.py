channel_names: work out the runs of names once

Symptom: channel_names read the archive three times and shuffled about six times its size.
Evidence: The runs of names are used by three branches that need different columns, so Spark planned and ran their whole computation three times.
Fix: Store the runs, which are few beside the snapshots, and let all three branches read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 323 s, shuffle 5.87 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.20 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 382 MB; at 6 GB of input CPU 3382 -> 826 s, shuffle 38.40 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.17 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 473 -> 554 MB; with hot keys, at 1 GB of input CPU 845 -> 243 s, shuffle 5.38 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 304 -> 382 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewpulse.session import shared_dir
+
 
 def name_runs(df: DataFrame) -> DataFrame:
     """Each channel's unbroken runs of crawls under one name, with the viewers of the run."""
@@ -28,7 +30,9 @@ def channel_names(df: DataFrame) -> DataFrame:
     those that began before a run ended, less those that had ended when it began. A channel that took
     a name up again within that time is counted once.
     """
-    runs = name_runs(df)
+    shared_dir(df.sparkSession)
+    # Read three times below. They are few beside the snapshots that they are made from, so they are stored.
+    runs = name_runs(df).checkpoint()
     turn = lambda at, begins: F.struct(F.unix_micros(at).alias("at"), F.lit(begins).alias("begins"), F.lit(1 - begins).alias("ends"))
     turns = runs.select("*", F.explode(F.array(turn("held_from", 1), turn("held_to", 0))).alias("turn")).select("*", "turn.*").drop("turn")
     # Channels without a name have none in common.
