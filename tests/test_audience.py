@@ -14,6 +14,7 @@ from tests.brute import decode_value, parse_line
 from tests.support import assert_same_rows, duck, tables_dir
 from viewpulse.operators import reference_sql, similarity
 from viewpulse.operators.audience import rising_games
+from viewpulse.operators.channels import name_runs
 from viewpulse.operators.influence import game_influence
 from viewpulse.operators.summaries import day_summaries, distinct_by_period, quantiles_by_month
 from viewpulse.plans import archive_reports, topic, upkeep
@@ -53,6 +54,23 @@ def test_channel_names_read_the_archive_once(spark, capsys):
     assert capsys.readouterr().out.count("FileScan") <= 1
 
 
+def test_names_are_kept_over_midnight(spark, scratch):
+    """Days that begin without a name, or have none at all; repeated snapshots, missing viewers, and a name taken up again."""
+    hours = {1: [(1, None), (2, "a"), (23, "a"), (24, None), (25, "a"), (49, None), (73, "b"), (74, None), (97, "a")], 2: [(3, None), (30, None)], 3: [(23, "a"), (24, "b")]}
+    rows = [(f"s{c}", c, name, "g", None if c == 2 else h, h) for c, named in hours.items() for h, name in named]
+    write_archive(spark, scratch, rows + rows[:4])
+    found = archive_reports.channel_names(spark, scratch)
+    assert_same_rows(found, duck(scratch, reference_sql("channel_names")))
+    assert [(r.broadcaster_name, (r.held_from - START).total_seconds() / 3600, r.sum_view) for r in found.where("broadcaster_id = 1").orderBy("held_from").collect()] == [
+        (None, 1, 1), ("a", 2, 123), ("b", 73, 147), ("a", 97, 97)]
+
+
+def test_snapshots_are_dealt_out_once_for_channel_names(spark, capsys):
+    name_runs(archive_reports.archive(spark, tables_dir("sf0.001"))).explain()
+    # The other exchange brings together the runs of each day.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_similar_channels_with_a_hot_game_equal_reference_sql(spark, scratch, monkeypatch):
     """Most channels play one game only, many others play it besides; its channels are split into parts."""
     monkeypatch.setattr(similarity, "SPLIT", 20)

channel_names: deal snapshots out once, by channel and day

Symptom: channel_names shuffled more than twice what it read, even when it read the archive once.
Evidence: Rows were shuffled by snapshot, again by channel and crawl, and again by channel, and each of the three shuffles carried nearly all rows.
Fix: Shuffle the snapshots once by channel and day and find the runs of names within each day there; only those runs are then brought together by channel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 323 s, shuffle 5.87 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.20 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 382 MB; at 6 GB of input CPU 3382 -> 826 s, shuffle 38.40 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.17 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 473 -> 554 MB; with hot keys, at 1 GB of input CPU 845 -> 243 s, shuffle 5.38 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 304 -> 382 MB.

@@ -8,19 +8,30 @@ from pyspark.sql import functions as F
 from viewpulse.session import shared_dir
 
 
-def name_runs(df: DataFrame) -> DataFrame:
-    """Each channel's unbroken runs of crawls under one name, with the viewers of the run."""
-    streams = df.groupBy("broadcaster_id", "crawl_time", "stream_id").agg(F.min("broadcaster_name").alias("name"), F.max("current_view").alias("viewers"))
-    crawls = streams.groupBy("broadcaster_id", "crawl_time").agg(F.min("name").alias("name"), F.sum("viewers").alias("viewers"))
-    in_time = Window.partitionBy("broadcaster_id").orderBy("crawl_time")
-    named = crawls.withColumn("name", F.last("name", ignorenulls=True).over(in_time))
-    # The first crawl has none before it, whatever its name.
+def join_runs(df: DataFrame, *group: str) -> DataFrame:
+    """Rows of ``group`` that follow each other under one name made one row, from the first of their times and with
+    all their viewers. A row without a name keeps the one before."""
+    in_time = Window.partitionBy(*group).orderBy("held_from")
+    named = df.withColumn("name", F.last("name", ignorenulls=True).over(in_time))
+    # The first row has none before it, whatever its name.
     goes_on = F.lag(F.struct("name")).over(in_time).eqNullSafe(F.struct("name"))
     numbered = named.withColumn("starts", (~goes_on).cast("int")).withColumn("run", F.sum("starts").over(in_time))
-    runs = numbered.groupBy("broadcaster_id", "run", "name").agg(F.min("crawl_time").alias("held_from"), F.sum("viewers").alias("sum_view"))
+    return numbered.groupBy(*group, "run", "name").agg(F.min("held_from").alias("held_from"), F.sum("viewers").alias("viewers"))
+
+
+def name_runs(df: DataFrame) -> DataFrame:
+    """Each channel's unbroken runs of crawls under one name, with the viewers of the run.
+
+    Snapshots are dealt out once, by channel and day. Only the runs of each day are brought together by channel.
+    """
+    day = ["broadcaster_id", "day"]
+    snapshots = df.withColumn("day", F.to_date("crawl_time")).repartition(*day)
+    streams = snapshots.groupBy(*day, "crawl_time", "stream_id").agg(F.min("broadcaster_name").alias("name"), F.max("current_view").alias("viewers"))
+    crawls = streams.groupBy(*day, F.col("crawl_time").alias("held_from")).agg(F.min("name").alias("name"), F.sum("viewers").alias("viewers"))
+    runs = join_runs(join_runs(crawls, *day).drop("run"), "broadcaster_id")
     channel = Window.partitionBy("broadcaster_id")
     return runs.select("broadcaster_id", F.col("name").alias("broadcaster_name"), "held_from", F.lead("held_from").over(channel.orderBy("run")).alias("held_to"),
-                       "sum_view", F.sum("sum_view").over(channel).alias("channel_view"))
+                       F.col("viewers").alias("sum_view"), F.sum("viewers").over(channel).alias("channel_view"))
 
 
 def channel_names(df: DataFrame) -> DataFrame:
